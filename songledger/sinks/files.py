@@ -46,7 +46,9 @@ def read_result(spark: SparkSession, path: str, fmt: str = "parquet", schema: St
         return spark.read.option("header", True).schema(schema).csv(path)
     out = spark.read.parquet(path)
     if schema is not None:
-        out = out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        have = {f.name: f.dataType.simpleString() for f in out.schema.fields}
+        out = out.select(*[F.col(f.name) if have.get(f.name) == f.dataType.simpleString()
+                           else F.col(f.name).cast(f.dataType) for f in schema.fields])
     return out
 
 
