@@ -150,3 +150,11 @@ def top_k_per_group(df: DataFrame, group: Sequence[str] | str, order: Sequence,
     group = [group] if isinstance(group, str) else list(group)
     w = Window.partitionBy(*group).orderBy(*_cols(order))
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows
+    (counted first), else unchanged so the join shuffles both sides."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -56,13 +56,26 @@ def table_location(spark: SparkSession, name: str, root: str | None = None) -> s
     return f"{(root or output_root(spark) + '/tables').rstrip('/')}/{name}"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def _existing_schema(spark: SparkSession, path: str) -> StructType | None:
-    try:
-        return spark.read.parquet(path).schema
-    except Exception as exc:  # a missing folder is "no table yet"
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    if not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).schema
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType, on_drift: str = "fail") -> bool:
