@@ -298,7 +298,9 @@ def chart_rows(responses: DataFrame, unescape) -> DataFrame:
         F.regexp_extract("body", r"(?s)<table.*?</table>", 0).alias("table")), ["country", "page"])
     pages = pages.select("country", F.col("page").cast("int").alias("page"),
                          F.regexp_extract_all("table", F.lit(r"(?s)<tr.*?</tr>"), F.lit(0)).alias("rows"))
-    ends = (pages.where(F.size("rows") <= 1).groupBy("country").agg(F.min("page").alias("end_page")))
+    # a page without a table (or without a body) has no data row either
+    ends = (pages.where(F.coalesce(F.size("rows"), F.lit(0)) <= 1)
+            .groupBy("country").agg(F.min("page").alias("end_page")))
     kept = pages.join(ends, "country", "left").where(F.col("end_page").isNull() | (F.col("page") < F.col("end_page")))
     rows = (kept.select("country", "page", F.posexplode("rows").alias("i", "row")).where(F.col("i") > 0)
             .select("country", "page", F.regexp_extract_all("row", F.lit(CELL), F.lit(1)).alias("cells"))

@@ -47,3 +47,45 @@ def assert_matches_sql(df, sql: str, base_dir: str):
     assert not only_spark and not only_sql, (
         f"{sum(only_spark.values())} rows only in Spark, e.g. {list(only_spark)[:3]}; "
         f"{sum(only_sql.values())} rows only in SQL, e.g. {list(only_sql)[:3]}")
+
+
+def _plain(v):
+    if hasattr(v, "item") and not isinstance(v, (list, tuple, dict)):
+        v = v.item()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):
+        return tuple(sorted((k, _plain(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
+        return tuple(_plain(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    return v
+
+
+def _skeleton(v):
+    if isinstance(v, float):
+        return 0.0
+    if isinstance(v, tuple):
+        return tuple(_skeleton(x) for x in v)
+    return v
+
+
+def _close(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(df, expected, columns=None):
+    """Order-insensitive equality of a DataFrame with expected row tuples;
+    floats are compared with a tolerance."""
+    if columns is not None:
+        df = df.select(*columns)
+    got = sorted((_plain(tuple(r)) for r in df.collect()), key=lambda r: repr(_skeleton(r)))
+    want = sorted((_plain(tuple(r)) for r in expected), key=lambda r: repr(_skeleton(r)))
+    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} expected"
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
