@@ -170,34 +170,51 @@ def word_tokens(c) -> Column:
     return F.filter(F.split(normalize_words(c), r"\s+"), lambda t: t != "")
 
 
-def _accent_tables():
-    """Characters that decompose under NFKD to a base plus combining marks.
-
-    Built from the Unicode database for the Latin, Greek and Cyrillic blocks,
-    so that accents can be stripped by a JVM-side ``translate``.
-    """
-    src, dst = [], []
-    for cp in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
-        ch = chr(cp)
-        decomposed = unicodedata.normalize("NFKD", ch)
-        base = "".join(x for x in decomposed if not unicodedata.combining(x))
-        if base != ch and len(base) == 1:
-            src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
-
-
-_ACCENT_SRC, _ACCENT_DST = _accent_tables()
+# Unicode blocks whose compatibility decompositions (NFKD) are applied:
+# Latin, Greek, Cyrillic, general punctuation and spaces, super- and
+# subscripts, letterlike symbols and number forms, enclosed numbers,
+# ligatures and full-width forms.
+NFKD_BLOCKS = [(0x00A0, 0x0250), (0x0370, 0x0530), (0x1E00, 0x2070), (0x2070, 0x20A0), (0x2100, 0x2190),
+               (0x2460, 0x2500), (0xFB00, 0xFB07), (0xFF00, 0xFFEF)]
+
+
+def _nfkd_tables():
+    """Characters of :data:`NFKD_BLOCKS` whose NFKD form without combining
+    marks differs from them: one-to-one mappings (for ``translate``) and
+    one-to-many mappings (for ``replace``), built from the Unicode database."""
+    src, dst, multi = [], [], {}
+    for lo, hi in NFKD_BLOCKS:
+        for cp in range(lo, hi):
+            ch = chr(cp)
+            base = "".join(x for x in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(x))
+            if base == ch:
+                continue
+            if len(base) == 1:
+                src.append(ch)
+                dst.append(base)
+            else:
+                multi[ch] = base
+    return "".join(src), "".join(dst), multi
+
+
+_NFKD_SRC, _NFKD_DST, _NFKD_MULTI = _nfkd_tables()
+_NFKD_MULTI_CLASS = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in _NFKD_MULTI) + "]"
 
 
 def strip_accents(c) -> Column:
-    """Decompose accented letters and drop the combining marks."""
-    out = F.translate(col_(c), _ACCENT_SRC, _ACCENT_DST)
+    """Compatibility-decompose (NFKD) and drop combining marks, JVM-side:
+    one ``translate`` for one-to-one mappings; the rare one-to-many ones
+    (ligatures, fractions, enclosed numbers) only on rows holding them."""
+    out = F.translate(col_(c), _NFKD_SRC, _NFKD_DST)
+    expanded = out
+    for ch, base in _NFKD_MULTI.items():
+        expanded = F.replace(expanded, F.lit(ch), F.lit(base))
+    out = F.when(out.rlike(_NFKD_MULTI_CLASS), expanded).otherwise(out)
     return F.regexp_replace(out, r"\p{M}+", "")
 
 
 def slug(c) -> Column:
-    """Accents stripped, characters other than letters, digits, white space
-    and '-' dropped, lower-cased, trimmed."""
-    out = F.regexp_replace(strip_accents(c), r"(?U)[^\w\s-]|_", "")
-    return strip_ws(F.lower(out))
+    """Accents stripped (NFKD), characters other than letters, digits,
+    white space and '-' dropped, lower-cased, trimmed."""
+    out = F.regexp_replace(strip_accents(c), r"(?U)[^\p{L}\p{N}\s-]", "")
+    return F.regexp_replace(F.lower(out), r"(?U)^\s+|\s+$", "")

@@ -185,3 +185,15 @@ def test_extract_lyrics_picks_best_rank(spark):
     assert lyrics_text(page) == "a\nb\nx\nc"
     assert lyrics_text('<div class="lyrics song">  </div><div class="Lyrics__Container">z</div>') == "z"
     assert lyrics_text("<p>nothing</p>") is None
+
+
+def test_slug_matches_unicode_nfkd(spark):
+    from pyspark.sql import functions as F
+
+    from songledger.functions.text import slug as spark_slug
+    # made-up names mixing accents, ligatures, fractions, enclosed numbers, symbols
+    names = ["Beyoncé Knowles", "Sigur Rós", "ﬁnal ½ Mix", "Ⅻ ① Band", "  Zoë — “Quoted” ", "Mötley Crüe",
+             "Ĳssel ŉ", "Ｆｕｌｌ Ｗｉｄｔｈ", "a_b-c", "Ǆ ǅ ǆ", "Ωmega Ψ", "Ёлка", "x²³"]
+    got = [r[0] for r in spark.createDataFrame([(n,) for n in names], "n string")
+           .select(spark_slug(F.col("n"))).collect()]
+    assert got == [slug(n) for n in names]
