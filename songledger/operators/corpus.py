@@ -176,11 +176,15 @@ def theme_words(docs: DataFrame, lexicon: DataFrame, top: int = 5) -> DataFrame:
                       F.col("count").cast("int").alias("count"),
                       F.format_string("%s (%d)", F.col("token"), F.col("count")).alias("theme"),
                       F.lit(20.0).alias("weight")))
-    undefined = (docs.select("track_id").join(ranked.select("track_id").distinct(), "track_id", "left_anti")
-                 .select("track_id", F.lit("none").alias("part"), F.lit(1).alias("rank"),
-                         F.lit(None).cast("string").alias("word"), F.lit(None).cast("int").alias("count"),
-                         F.lit("Undefined Themes").alias("theme"), F.lit(100.0).alias("weight")))
-    return ranked.unionByName(undefined)
+    # Both sides stay partitioned by track, so this join adds no shuffle;
+    # tracks without a kept word come out once, with null theme columns.
+    joined = docs.select("track_id").join(ranked, "track_id", "left")
+    defined = F.col("theme").isNotNull()
+    return joined.select(
+        "track_id", F.when(defined, F.col("part")).otherwise(F.lit("none")).alias("part"),
+        F.when(defined, F.col("rank")).otherwise(F.lit(1)).alias("rank"), "word", "count",
+        F.when(defined, F.col("theme")).otherwise(F.lit("Undefined Themes")).alias("theme"),
+        F.when(defined, F.col("weight")).otherwise(F.lit(100.0)).alias("weight"))
 
 
 def linguistic_features(docs: DataFrame, lexicon: DataFrame, polarity_df: DataFrame) -> DataFrame:
