@@ -291,3 +291,44 @@ def lyrics_tagging(spark: SparkSession, sf_dir: str) -> DataFrame:
            .select("track_id", "lyrics_source", "polarity", "subjectivity",
                    corpus.sentiment_label(F.col("polarity")).alias("sentiment"), "compound", "genres", "themes"))
     return write_and_reload(out, spark, "lyrics_tagging")
+
+
+# --- reference SQL (DuckDB) for the sentiment jobs ---------------------------------------
+
+_TOKENS_SQL = r"""
+WITH docs AS (SELECT track_id, lyrics, lyrics IS NOT NULL AND lyrics <> '' AS ok FROM lyrics_corpus),
+toks AS (
+  SELECT track_id, unnest(list_filter(string_split_regex(regexp_replace(lower(lyrics), '[^a-z\s]', '', 'g'),
+                                                         '\s+'), lambda t: t <> '')) AS token
+  FROM docs WHERE ok),
+tagged AS (SELECT t.track_id, l.polarity, l.subjectivity, coalesce(l.valence, 0.0) AS v
+           FROM toks t LEFT JOIN lexicon l ON l.word = t.token)
+"""
+
+SENTIMENT_POLARITY_SQL = _TOKENS_SQL + """,
+agg AS (SELECT track_id, avg(polarity) AS p, avg(subjectivity) AS s, count(polarity) AS n FROM tagged GROUP BY 1)
+SELECT d.track_id,
+       CASE WHEN d.ok THEN coalesce(a.p, 0.0) END AS polarity,
+       CASE WHEN d.ok THEN coalesce(a.s, 0.0) END AS subjectivity,
+       CASE WHEN d.ok THEN CAST(coalesce(a.n, 0) AS BIGINT) END AS scored_tokens
+FROM docs d LEFT JOIN agg a USING (track_id)
+"""
+
+SENTIMENT_VALENCE_SQL = _TOKENS_SQL + """,
+agg AS (SELECT track_id, count(*) AS n, sum(v) AS s, count(*) FILTER (WHERE v > 0) AS npos,
+               count(*) FILTER (WHERE v < 0) AS nneg FROM tagged GROUP BY 1)
+SELECT d.track_id,
+       CASE WHEN d.ok THEN a.nneg / a.n END AS neg,
+       CASE WHEN d.ok THEN (a.n - a.npos - a.nneg) / a.n END AS neu,
+       CASE WHEN d.ok THEN a.npos / a.n END AS pos,
+       CASE WHEN d.ok THEN coalesce(a.s, 0.0) / sqrt(coalesce(a.s, 0.0) * coalesce(a.s, 0.0) + 15.0) END AS compound
+FROM docs d LEFT JOIN agg a USING (track_id)
+"""
+
+SENTIMENT_LABEL_SQL = f"""
+SELECT track_id, polarity,
+       CASE WHEN polarity IS NULL THEN NULL WHEN polarity <= -0.5 THEN 'Very Negative'
+            WHEN polarity < 0 THEN 'Negative' WHEN polarity = 0 THEN 'Neutral'
+            WHEN polarity >= 0.5 THEN 'Very Positive' ELSE 'Positive' END AS label
+FROM ({SENTIMENT_POLARITY_SQL})
+"""

@@ -37,16 +37,11 @@ def _norm(v):
 
 
 def assert_matches_sql(df, sql: str, base_dir: str):
-    spark_cols = df.columns
-    spark_rows = Counter(tuple(_norm(x) for x in r) for r in df.collect())
+    """Same column names and the same rows (any order; floats compared with
+    a tolerance) as the SQL run by DuckDB over the same files."""
     cols, rows = duckdb_rows(sql, base_dir)
-    assert [c.lower() for c in cols] == [c.lower() for c in spark_cols], (cols, spark_cols)
-    sql_rows = Counter(tuple(_norm(x) for x in r) for r in rows)
-    only_spark = spark_rows - sql_rows
-    only_sql = sql_rows - spark_rows
-    assert not only_spark and not only_sql, (
-        f"{sum(only_spark.values())} rows only in Spark, e.g. {list(only_spark)[:3]}; "
-        f"{sum(only_sql.values())} rows only in SQL, e.g. {list(only_sql)[:3]}")
+    assert [c.lower() for c in cols] == [c.lower() for c in df.columns], (cols, df.columns)
+    assert_same_rows(df, rows)
 
 
 def _plain(v):
