@@ -13,7 +13,8 @@ from songledger.functions.html import unescape_entities
 from songledger.operators import payloads as P
 from songledger.operators.tables import broadcast_if_small
 from songledger.session import run_folder
-from songledger.sinks.files import append_table, ensure_table, quarantine_errors, write_and_reload, write_result
+from songledger.sinks.files import (append_table, ensure_table, quarantine_errors, write_and_reload, write_report,
+                                    write_result)
 from songledger.sources.tables import read_table
 
 RESPONSES = "landed_responses"
@@ -113,7 +114,7 @@ def flatten_track_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
     staged = write_and_reload(plays.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]),
                               spark, "flatten_track_plays_batch")
     loaded = append_table(staged, target)
-    spark.sparkContext.setJobDescription(f"track plays appended: {loaded} rows")
+    write_report(spark, root, rows_appended=loaded)
     return staged
 
 

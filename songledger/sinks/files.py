@@ -120,3 +120,14 @@ ERROR_SCHEMA = "error_time timestamp, endpoint string, message string, response
 def quarantine_errors(errors: DataFrame, path: str) -> int:
     """Append one row per failure (time, endpoint, message, response text)."""
     return append_table(errors.select("error_time", "endpoint", "message", "response"), path)
+
+
+def write_report(spark: SparkSession, folder: str, **figures) -> None:
+    """Record a job's control figures (rows loaded, lines rejected, ...):
+    logged, and written as a one-row ``report`` table in the run folder."""
+    import logging
+
+    logging.getLogger("songledger").info("%s: %s", folder, figures)
+    names = ", ".join(f"{k} bigint" if isinstance(v, int) else f"{k} double" if isinstance(v, float)
+                      else f"{k} string" for k, v in figures.items())
+    spark.createDataFrame([tuple(figures.values())], names).write.mode("overwrite").parquet(f"{folder}/report")
