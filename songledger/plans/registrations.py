@@ -469,3 +469,53 @@ JOIN codes c ON c.isrc = w.k
 def registration_warnings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ordered warning list of every titled registration."""
     return validation.registration_warnings(_regs(spark, sf_dir), _registry(spark, sf_dir))
+
+
+# --- sheets as delivered: a folder of workbooks ----------------------------------------------
+
+def sheet_columns() -> list[str]:
+    """Every text column the registration jobs read, by slot layout."""
+    cols = ["song_title", "cp_song_code", "entered_writer_share_total", "recording_1_isrc",
+            "recording_1_display_artist", "recording_1_album_title", "recording_1_release_date_cwr",
+            "recording_1_label_name"]
+    for n in rights.WRITER_SLOTS:
+        cols += [f"composer_{n}_first_name", f"composer_{n}_surname"]
+        if n not in rights.OTHER_SLOTS:
+            cols += [f"composer_{n}_share", f"composer_{n}_linked_publisher"]
+        if n in rights.CONTROLLED_SLOTS:
+            cols.append(f"composer_{n}_associated_client")
+    for n in rights.PUBLISHER_SLOTS:
+        cols += [f"publisher_{n}_{f}" for f in ("name", "mo_share", "linked_publisher", "us_society", "affiliation")]
+        cols.append(f"client_{n}_name")
+    return cols
+
+
+def header_key(name: str) -> str:
+    """Sheet header to column name: lower case, runs of other characters
+    to one underscore ('Composer 1 First Name' -> 'composer_1_first_name')."""
+    import re
+
+    return re.sub(r"[^a-z0-9]+", "_", name.strip().lower()).strip("_")
+
+
+def registration_sheets(spark: SparkSession, folder: str, header_row: int = 2, name_glob: str = "*.xlsx") -> DataFrame:
+    """Registration workbooks of a folder as the registration table: one
+    row per sheet row, keyed by file and row, headers conformed to the
+    column names and absent slot columns null."""
+    from songledger.sources.workbooks import read_workbooks
+
+    raw = read_workbooks(spark, folder, name_glob=name_glob, header_row=header_row)
+    by_key = {header_key(c): c for c in raw.columns if c not in ("source_file", "row_number")}
+    file_name = F.regexp_extract("source_file", r"([^/]+)$", 1)
+    return raw.select(
+        F.concat_ws(":", file_name, F.col("row_number").cast("string")).alias("cwr_index"),
+        file_name.alias("source_file"), "row_number",
+        *[(F.col(f"`{by_key[c]}`") if c in by_key else F.lit(None).cast("string")).alias(c)
+          for c in sheet_columns()])
+
+
+def workbook_warnings(spark: SparkSession, folder: str, registry_dir: str, header_row: int = 2) -> DataFrame:
+    """The ordered warning list of every titled row of a folder of
+    registration workbooks, checked against the ISRC registry table."""
+    sheets = registration_sheets(spark, folder, header_row)
+    return validation.registration_warnings(sheets, _registry(spark, registry_dir))

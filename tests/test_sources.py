@@ -65,3 +65,31 @@ def test_read_delimited_tab_without_quoting(spark, tmp_path):
     (tmp_path / "in.tsv").write_text('code\ttitle\n1\t"quoted" title\n')
     df = read_delimited(spark, str(tmp_path / "in.tsv"), sep="\t", quote=None, with_source=False)
     assert [tuple(r) for r in df.collect()] == [("1", '"quoted" title')]
+
+
+# Made-up registration sheet: two banner rows, then headers as the sheets name them.
+REG_SHARED = """<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">
+<si><t>Song Title</t></si><si><t>CP Song Code</t></si><si><t>Composer 1 First Name</t></si>
+<si><t>Composer 1 Share</t></si><si><t>A SONG</t></si><si><t>DNI//77</t></si><si><t>ANA</t></si></sst>"""
+REG_SHEET = """<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>
+<row r="1"><c r="A1" t="inlineStr"><is><t>Sheet</t></is></c></row>
+<row r="2"><c r="A2" t="inlineStr"><is><t>Batch 7</t></is></c></row>
+<row r="3"><c r="A3" t="s"><v>0</v></c><c r="B3" t="s"><v>1</v></c><c r="C3" t="s"><v>2</v></c><c r="D3" t="s"><v>3</v></c></row>
+<row r="4"><c r="A4" t="s"><v>4</v></c><c r="B4" t="s"><v>5</v></c><c r="C4" t="s"><v>6</v></c><c r="D4"><v>50</v></c></row>
+</sheetData></worksheet>"""
+
+
+def test_workbook_registration_warnings(spark, tmp_path, sf0001):
+    from songledger.plans.registrations import registration_sheets, workbook_warnings
+    with zipfile.ZipFile(tmp_path / "sheet.xlsx", "w") as z:
+        z.writestr("xl/workbook.xml", WORKBOOK)
+        z.writestr("xl/_rels/workbook.xml.rels", RELS)
+        z.writestr("xl/sharedStrings.xml", REG_SHARED)
+        z.writestr("xl/worksheets/sheet1.xml", REG_SHEET)
+    sheets = registration_sheets(spark, str(tmp_path))
+    row = sheets.first()
+    assert (row["cwr_index"], row["song_title"], row["cp_song_code"], row["composer_1_share"]) == \
+        ("sheet.xlsx:4", "A SONG", "DNI//77", "50")
+    warnings = workbook_warnings(spark, str(tmp_path), sf0001).first()["warnings"]
+    assert "DNI Used Incorrectly - do you want writer info amended CP?" in warnings
+    assert "Composer 1 Missing Data" in warnings
