@@ -9,8 +9,11 @@ Landed responses are read as a file stream.  Each micro-batch, in
 2. failed or unparsable responses of the batch go to an error folder, also
    keyed by batch id;
 3. videos are flattened from everything stored so far (a video's channel,
-   playlist and video responses may arrive in different batches), and only
-   videos whose URL the target lacks are appended.
+   playlist and video responses may arrive in different batches), limited
+   to the videos this batch can complete, and only videos whose URL the
+   target lacks are appended.  The store is partitioned by endpoint, so
+   each batch reads the channel and playlist responses and only the video
+   responses it needs.
 
 The target's schema is checked before the first write.  Inserted rows are
 never updated, so late responses change nothing.  Progress lives in the
@@ -30,13 +33,31 @@ from songledger.sinks.files import ensure_table, is_directory
 TARGET_SCHEMA = "video_id string, video_url string, published_at timestamp"
 
 
+def touched_videos(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Video ids a batch can complete: its own video responses, the videos
+    listed on playlists it fetched, and those on the uploads playlists of
+    channels it fetched (playlist listings looked up in everything stored).
+    A video becomes complete in the batch that brings its last missing
+    response, so no other video can change."""
+    playlists = (P.channels(batch).select("playlist_id")
+                 .unionByName(P.endpoint(batch, "playlist_items").select(F.col("request_key").alias("playlist_id"))))
+    listed = (P.playlist_videos(stored.where(F.col("endpoint") == "playlist_items"))
+              .join(playlists, "playlist_id", "left_semi").select("video_id"))
+    fetched = P.endpoint(batch, "video").select(F.col("request_key").alias("video_id"))
+    return listed.unionByName(fetched).distinct()
+
+
 def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     store, errors, target = f"{root}/responses", f"{root}/errors", f"{root}/videos"
-    batch.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
-    (P.failed_video_responses(spark.read.parquet(f"{store}/batch_id={batch_id}"))
-     .write.mode("overwrite").parquet(f"{errors}/batch_id={batch_id}"))
-    seen = spark.read.parquet(store).drop("batch_id").dropDuplicates(["response_id"])
-    videos = P.flatten_videos(seen).select("video_id", "video_url", "published_at")
+    batch.write.mode("overwrite").partitionBy("endpoint").parquet(f"{store}/batch_id={batch_id}")
+    this = spark.read.parquet(f"{store}/batch_id={batch_id}")
+    P.failed_video_responses(this).write.mode("overwrite").parquet(f"{errors}/batch_id={batch_id}")
+    stored = spark.read.parquet(store).drop("batch_id").dropDuplicates(["response_id"])
+    touched = touched_videos(this, stored)
+    relevant = (stored.where(F.col("endpoint").isin("channel", "playlist_items"))
+                .unionByName(stored.where(F.col("endpoint") == "video")
+                             .join(touched, F.col("request_key") == F.col("video_id"), "left_semi")))
+    videos = P.flatten_videos(relevant).select("video_id", "video_url", "published_at")
     existing = spark.read.parquet(target).select("video_url")
     fresh = (videos.groupBy("video_url").agg(F.min_by(F.struct("video_id", "published_at"), "video_id").alias("v"))
              .join(existing, "video_url", "left_anti")

@@ -241,3 +241,14 @@ def test_enrich_tracks_defaults(spark, sf001):
             assert (row["performed_by"], row["written_by"], row["produced_by"]) == ("-", "-", "-")
             assert row["label"] == ""
         assert row["track_id"] != ""
+
+
+def test_stream_over_many_arrivals_equals_batch(spark, sf001, tmp_path):
+    from songledger.streaming.videos import run_video_ingest
+    responses = spark.read.parquet(os.path.join(sf001, "landed_responses.parquet"))
+    landing = str(tmp_path / "landing")
+    # replay the table as eight arrival files in response_id order
+    responses.repartitionByRange(8, "response_id").sortWithinPartitions("response_id").write.parquet(landing)
+    streamed = run_video_ingest(spark, landing, str(tmp_path / "ingest"), files_per_trigger=1, restarts=2)
+    batch = P.flatten_videos(responses)
+    assert_same_rows(streamed, batch.select("video_id", "video_url", "published_at").collect())
