@@ -178,8 +178,9 @@ MODEL_TOKENS = 200
 HOLDOUT_BUCKETS = 5
 
 
-def _model_features(docs: DataFrame) -> DataFrame:
-    return docs.select("track_id", F.slice(word_tokens("lyrics"), 1, MODEL_TOKENS).alias("words"))
+def _model_words(docs: DataFrame) -> DataFrame:
+    words = word_tokens("lyrics")
+    return docs.select("track_id", words.alias("all_words"), F.slice(words, 1, MODEL_TOKENS).alias("words"))
 
 
 def genre_predictions(spark: SparkSession, labelled: DataFrame, scored: DataFrame, top: int = 3):
@@ -187,18 +188,22 @@ def genre_predictions(spark: SparkSession, labelled: DataFrame, scored: DataFram
     return the top predictions for ``scored`` (track_id, lyrics), the model
     and the held-out accuracy.
 
-    A fifth of the labelled tracks, chosen by a hash of the track id, is
-    held out; the hash keeps the split the same whatever the partitioning.
+    The vocabulary is the 5,000 most frequent words of the training texts;
+    each track's features are the counts (IDF-weighted) of those words among
+    its first 200 tokens.  A fifth of the labelled tracks, chosen by a hash
+    of the track id, is held out; the hash keeps the split the same whatever
+    the partitioning.
     """
     rows = (labelled.where(corpus.has_text("lyrics"))
             .select("track_id", "lyrics", F.coalesce("genre", F.lit(UNKNOWN)).alias("label_text")))
-    rows = _model_features(rows).join(rows.select("track_id", "label_text"), "track_id")
+    rows = _model_words(rows).join(rows.select("track_id", "label_text"), "track_id")
     holdout = F.pmod(F.xxhash64("track_id"), F.lit(HOLDOUT_BUCKETS)) == 0
     train, test = rows.where(~holdout), rows.where(holdout)
-    indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep")
+    vocabulary = CountVectorizer(inputCol="all_words", outputCol="tf", vocabSize=MODEL_VOCABULARY).fit(train)
+    vocabulary.setInputCol("words")
     pipeline = Pipeline(stages=[
-        indexer,
-        CountVectorizer(inputCol="words", outputCol="tf", vocabSize=MODEL_VOCABULARY),
+        StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
+        vocabulary,
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
                            family="multinomial"),
@@ -208,7 +213,7 @@ def genre_predictions(spark: SparkSession, labelled: DataFrame, scored: DataFram
     tested = model.transform(test)
     acc_row = tested.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()
     accuracy = None if acc_row is None else acc_row["a"]
-    feats = _model_features(scored.where(corpus.has_text("lyrics")))
+    feats = _model_words(scored.where(corpus.has_text("lyrics")))
     probs = model.transform(feats.withColumn("label_text", F.lit(UNKNOWN))).select(
         "track_id", vector_to_array("probability").alias("p"))
     names = F.array(*[F.lit(x) for x in labels])
