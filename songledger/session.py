@@ -16,13 +16,20 @@ OUTPUT_DIR_KEY = "songledger.output.dir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "songledger",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, Arrow, no UI."""
+def build_session(master: str | None = None, app_name: str = "songledger",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE, Arrow, no UI.
+
+    ``master`` and ``shuffle_partitions`` are left to the cluster (or
+    ``spark-submit``) unless given, as tests and local runs do.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -64,3 +64,14 @@ def test_top_k_per_group(spark, k):
     df = spark.createDataFrame([("g", i, -i) for i in range(10)], "g string, i long, s long")
     got = T.top_k_per_group(df, "g", [F.col("s").desc(), F.col("i")], k).collect()
     assert sorted(r["i"] for r in got) == list(range(k))
+
+
+def test_command_line_job(spark, sf0001, tmp_path):
+    from songledger.__main__ import main, resolve
+    assert resolve("income.control_totals").__name__ == "control_totals"
+    out = str(tmp_path / "totals")
+    main(["income.control_totals", sf0001, out])
+    row = spark.read.parquet(out).first()
+    assert row["columns"] == 10 and row["rows"] > 0
+    with pytest.raises(SystemExit):
+        resolve("income.no_such_job")
