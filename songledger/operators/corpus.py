@@ -138,9 +138,9 @@ def cosine(a: Column, proto: list[float]) -> Column:
 
 
 def prototype_ranking(embedding: Column, rows: list, k: int = 3) -> Column:
-    """Top ``k`` genres by mean cosine to their prototypes (ties by name),
-    as an array of (genre, similarity, weight) with weights to 2 places and
-    the first adjusted so the weights total 100."""
+    """Top ``k`` genres by mean cosine of the embedding to each genre's
+    prototypes (genres without prototypes skipped), ties by genre name: an
+    array of (neg, genre, similarity) structs, best first."""
     sims = []
     for g in rows:
         protos = g["prototypes"] or []
@@ -148,7 +148,12 @@ def prototype_ranking(embedding: Column, rows: list, k: int = 3) -> Column:
             continue
         mean = sum((cosine(embedding, list(p)) for p in protos), F.lit(0.0)) / F.lit(float(len(protos)))
         sims.append(F.struct((-mean).alias("neg"), F.lit(g["genre"]).alias("genre"), mean.alias("similarity")))
-    top = F.slice(F.sort_array(F.array(*sims)), 1, k)
+    return F.slice(F.sort_array(F.array(*sims)), 1, k)
+
+
+def similarity_weights(top: Column) -> Column:
+    """Weights of ranked similarities: similarity x 100 to 2 places, the
+    first adjusted so the weights total 100."""
     weights = F.transform(top, lambda x: F.round(x["similarity"] * 100.0, 2))
     rest = F.aggregate(F.slice(weights, 2, 1000), F.lit(0.0), lambda acc, x: acc + x)
     return F.transform(top, lambda x, i: F.struct(

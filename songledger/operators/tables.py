@@ -158,3 +158,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns whose expressions are large (many keyword tests, long
+    vector arithmetic), computed once per row.
+
+    Catalyst collapses stacked projections, which copies an expression into
+    every place that reads its column; for large expressions read several
+    times that multiplies the work.  Passing the values through a
+    one-element ``explode`` (a generator, which projections are not collapsed
+    through) keeps a single evaluation.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return (df.select("*", F.explode(F.array(packed)).alias("_computed"))
+            .select(*[F.col(f"`{c}`") for c in df.columns], "_computed.*"))

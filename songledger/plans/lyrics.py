@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from songledger.functions.html import lyrics_from_page
 from songledger.functions.text import slug, word_tokens
 from songledger.operators import corpus
+from songledger.operators.tables import with_computed
 from songledger.session import run_folder
 from songledger.sinks.files import write_and_reload, write_result
 from songledger.sources.tables import read_table
@@ -93,7 +94,7 @@ def sentiment_label(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keyword_genres(spark: SparkSession, sf_dir: str) -> DataFrame:
     hits = corpus.keyword_hits(F.col("lyrics"), _genres(spark, sf_dir))
-    return _lyrics(spark, sf_dir).select("track_id", hits.alias("k")).select(
+    return with_computed(_lyrics(spark, sf_dir).select("track_id", "lyrics"), k=hits).select(
         "track_id", F.transform("k", lambda x: x["genre"]).alias("genres"),
         F.transform("k", lambda x: x["hits"]).alias("hits"))
 
@@ -112,8 +113,9 @@ def rank_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def prototype_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    ranking = corpus.prototype_ranking(F.col("embedding"), _genres(spark, sf_dir))
-    return (_lyrics(spark, sf_dir).select("track_id", F.posexplode(ranking).alias("i", "x"))
+    top = corpus.prototype_ranking(F.col("embedding"), _genres(spark, sf_dir))
+    ranked = with_computed(_lyrics(spark, sf_dir).select("track_id", "embedding"), top=top)
+    return (ranked.select("track_id", F.posexplode(corpus.similarity_weights(F.col("top"))).alias("i", "x"))
             .select("track_id", (F.col("i") + 1).cast("int").alias("rank"), F.col("x.genre").alias("genre"),
                     F.col("x.similarity").alias("similarity"), F.col("x.weight").alias("weight")))
 
@@ -285,7 +287,8 @@ def lyrics_tagging(spark: SparkSession, sf_dir: str) -> DataFrame:
     pol = corpus.polarity(docs, lex)
     val = corpus.valence(docs, lex).select("track_id", "compound")
     hits = corpus.keyword_hits(F.col("lyrics"), _genres(spark, sf_dir))
-    keyword = merged.select("track_id", F.transform(hits, lambda x: x["genre"]).alias("genres"))
+    keyword = with_computed(merged.select("track_id", "lyrics"), k=hits).select(
+        "track_id", F.transform("k", lambda x: x["genre"]).alias("genres"))
     preds, _, _ = genre_predictions(spark, base, merged.select("track_id", "lyrics"))
     genres = combined_genres(keyword, pol.select("track_id", "polarity"), preds)
     themes = (corpus.theme_words(docs, lex).groupBy("track_id")

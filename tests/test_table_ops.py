@@ -75,3 +75,16 @@ def test_command_line_job(spark, sf0001, tmp_path):
     assert row["columns"] == 10 and row["rows"] > 0
     with pytest.raises(SystemExit):
         resolve("income.no_such_job")
+
+
+def test_with_computed_keeps_one_copy(spark):
+    big = F.lit(0)
+    for i in range(40):
+        big = big + F.locate(f"w{i}", F.col("s"))
+    df = T.with_computed(spark.createDataFrame([("w1 w2",)], "s string"), x=big)
+    out = df.select((F.col("x") + 1).alias("a"), (F.col("x") * 2).alias("b"), "s")
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("locate") == 40
+    row = out.first()
+    # "w1" is found at 1 and "w2" at 4; every other word is absent
+    assert (row["a"], row["b"]) == (6, 10)
