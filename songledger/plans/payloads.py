@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from songledger.functions.html import unescape_entities
 from songledger.operators import payloads as P
 from songledger.operators.tables import broadcast_if_small
-from songledger.session import run_folder
+from songledger.session import run_folder, warehouse_table
 from songledger.sinks.files import (append_table, ensure_table, quarantine_errors, write_and_reload, write_report,
                                     write_result)
 from songledger.sources.tables import read_table
@@ -72,12 +72,14 @@ def insert_new_videos(spark: SparkSession, sf_dir: str) -> DataFrame:
 def incremental_video_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the landed responses into the video table and return it.
 
-    The table is read as a stream of its Parquet files; see
+    The table is read as a stream of its Parquet files; the video table and
+    the stream's checkpoint have a stable location per source, so a rerun
+    resumes where the last one stopped.  See
     :func:`songledger.streaming.videos.run_video_ingest`.
     """
     from songledger.streaming.videos import run_video_ingest
 
-    root = run_folder(spark, "incremental_video_ingest")
+    root = warehouse_table(spark, "video_ingest", sf_dir)
     return run_video_ingest(spark, f"{sf_dir.rstrip('/')}/{RESPONSES}.parquet", root)
 
 
@@ -108,7 +110,7 @@ def flatten_track_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
     responses = _responses(spark, sf_dir)
     plays = P.flatten_track_plays(responses, P.flatten_albums(responses))
     root = run_folder(spark, "flatten_track_plays")
-    target = f"{root}/track_plays"
+    target = warehouse_table(spark, "track_plays", sf_dir)
     schema = spark.createDataFrame([], TRACK_PLAYS_SCHEMA).schema
     ensure_table(spark, target, schema, on_drift="fail")
     staged = write_and_reload(plays.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]),

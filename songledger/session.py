@@ -74,6 +74,24 @@ def output_root(spark: SparkSession) -> str:
     return (_conf(spark, OUTPUT_DIR_KEY) or warehouse_dir(spark).rstrip("/") + "/songledger").rstrip("/")
 
 
+def source_tag(source: str) -> str:
+    """A short stable name for an input folder: its last path part and a
+    hash of the whole path, so tables built from different folders never
+    mix."""
+    import hashlib
+    import re
+
+    path = source.rstrip("/")
+    last = re.sub(r"[^A-Za-z0-9_.-]", "_", path.rsplit("/", 1)[-1]) or "root"
+    return f"{last}-{hashlib.sha1(path.encode()).hexdigest()[:10]}"
+
+
+def warehouse_table(spark: SparkSession, name: str, source: str) -> str:
+    """The stable location of a warehouse table built from ``source``:
+    reruns replace or append to the same table."""
+    return f"{output_root(spark)}/tables/{name}/{source_tag(source)}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job, so reruns never collide."""
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
