@@ -1,6 +1,6 @@
 """Lyrics corpus analytics as Spark operators.
 
-Lexicons, word tags, genre keywords and reference embeddings are input
+Lexicons, word tags, genre keywords and genre prototype embeddings are input
 tables.  Documents are hash-partitioned by track once; tokens are exploded
 inside each partition and joined to the (size-checked, broadcast) lexicon,
 so every later per-track aggregate or window reuses that partitioning and
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from songledger.functions.text import word_tokens
 from songledger.operators.tables import broadcast_if_small
 
-# Genre table rows used as literals in the plan; the table is reference data.
+# Genre table rows used as literals in the plan; the genre table is small and fixed.
 MAX_GENRES = 1_000
 # The lexicon is joined by broadcast only below this many rows.
 MAX_BROADCAST_LEXICON = 2_000_000
@@ -96,7 +96,7 @@ def sentiment_label(p: Column) -> Column:
 # --- genres ---------------------------------------------------------------------------
 
 def genre_rows(genres: DataFrame) -> list:
-    """The genre reference rows in table order (bounded reference data)."""
+    """The genre rows in table order (a small, fixed table)."""
     ordered = genres.withColumn("_order", F.monotonically_increasing_id())
     n = ordered.count()
     if n > MAX_GENRES:

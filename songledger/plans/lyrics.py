@@ -301,7 +301,7 @@ def lyrics_tagging(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_and_reload(out, spark, "lyrics_tagging")
 
 
-# --- reference SQL (DuckDB) for the sentiment jobs ---------------------------------------
+# --- result SQL (DuckDB) for the sentiment jobs ---------------------------------------
 
 _TOKENS_SQL = r"""
 WITH docs AS (SELECT track_id, lyrics, lyrics IS NOT NULL AND lyrics <> '' AS ok FROM lyrics_corpus),

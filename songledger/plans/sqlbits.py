@@ -1,6 +1,6 @@
-"""Small DuckDB SQL fragments used to write the reference SQL of the jobs.
+"""Small DuckDB SQL fragments used to write the result SQL of the jobs.
 
-The reference SQL states, in a second engine, what a job must return; the
+The result SQL states, in a second engine, what a job must return; the
 tests run it over the same Parquet tables and compare.  These helpers mirror
 the column functions of :mod:`songledger.functions`.
 """

@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB on the same files."""
+"""Compare a Spark result with result SQL run by DuckDB on the same files."""
 
 from __future__ import annotations
 

@@ -202,6 +202,6 @@ def test_slug_matches_unicode_nfkd(spark):
 @pytest.mark.parametrize("job,sql", [(L.sentiment_polarity, L.SENTIMENT_POLARITY_SQL),
                                      (L.sentiment_valence, L.SENTIMENT_VALENCE_SQL),
                                      (L.sentiment_label, L.SENTIMENT_LABEL_SQL)])
-def test_sentiment_matches_reference_sql(spark, folder, job, sql):
+def test_sentiment_matches_result_sql(spark, folder, job, sql):
     from tests.oracle import assert_matches_sql
     assert_matches_sql(job(spark, folder), sql, folder)

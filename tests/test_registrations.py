@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["odd", "sf001"])
-def test_job_matches_reference_sql(spark, request, job, sql, folder):
+def test_job_matches_result_sql(spark, request, job, sql, folder):
     base = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, base), sql, base)
 
