@@ -58,3 +58,38 @@ def conform_columns(df: DataFrame, renames: Mapping[str, str], required: Sequenc
     if missing:
         raise MissingColumnsError("missing required columns: " + ", ".join(missing))
     return df.select(*[F.col(f"`{present[c]}`").alias(c) for c in required])
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*.tsv") -> list[str]:
+    """Paths of the files under ``folder`` (recursively) whose name matches
+    ``pattern``; only names reach the driver."""
+    df = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", True) \
+        .load(folder).select("path")
+    return sorted(r["path"] for r in df.collect())
+
+
+def first_lines(spark: SparkSession, paths: Sequence[str], encoding: str = "UTF-8") -> dict[str, str]:
+    """The header line of each file, read through the cluster's file
+    system (one short read per file)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = {}
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        stream = p.getFileSystem(conf).open(p)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, ENCODINGS.get(encoding.lower(),
+                                                                                                   encoding)))
+            out[path] = reader.readLine() or ""
+        finally:
+            stream.close()
+    return out
+
+
+def header_groups(spark: SparkSession, paths: Sequence[str], encoding: str = "UTF-8") -> list[list[str]]:
+    """Files grouped by identical header line, so each group can be read in
+    one scan without misaligned columns."""
+    groups: dict[str, list[str]] = {}
+    for path, header in first_lines(spark, paths, encoding).items():
+        groups.setdefault(header, []).append(path)
+    return list(groups.values())

@@ -93,3 +93,22 @@ def test_workbook_registration_warnings(spark, tmp_path, sf0001):
     warnings = workbook_warnings(spark, str(tmp_path), sf0001).first()["warnings"]
     assert "DNI Used Incorrectly - do you want writer info amended CP?" in warnings
     assert "Composer 1 Missing Data" in warnings
+
+
+def test_load_tsv_folder(spark, tmp_path):
+    from songledger.plans.feeds import load_tsv_folder
+    # made-up feed files: two layouts, one table split over two snapshot folders
+    (tmp_path / "s1").mkdir()
+    (tmp_path / "s2").mkdir()
+    (tmp_path / "s1" / "works.tsv").write_text("code\ttitle\n1\tA\n2\tB\n")
+    (tmp_path / "s2" / "works.tsv").write_text("code\ttitle\n3\tC\n")
+    (tmp_path / "s2" / "shares.tsv").write_text("share_id\tpct\tisrc\nR1\t50\tX\n")
+    (tmp_path / "s2" / "notes.txt").write_text("ignored")
+    target = str(tmp_path / "tables")
+    got = {(r["table_name"], r["files"], r["rows"]) for r in load_tsv_folder(spark, str(tmp_path), target).collect()}
+    assert got == {("works", 2, 3), ("shares", 1, 1)}
+    works = spark.read.parquet(f"{target}/table_name=works")
+    assert sorted((r["code"], r["title"]) for r in works.collect()) == [("1", "A"), ("2", "B"), ("3", "C")]
+    again = {(r["table_name"], r["rows"]) for r in load_tsv_folder(spark, str(tmp_path), target).collect()}
+    assert again == {("works", 3), ("shares", 1)}
+    assert spark.read.parquet(f"{target}/table_name=works").count() == 6
