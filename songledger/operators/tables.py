@@ -115,12 +115,94 @@ def forward_fill(df: DataFrame, column: str, order: Sequence | str, out: str | N
             .drop("_pid", "_pos", "_local", "_carry"))
 
 
+# Value-range buckets per refinement pass, and the most values the last pass
+# may bring to the driver.
+RANK_BUCKETS = 4_096
+RANK_COLLECT_LIMIT = 100_000
+
+
+def column_stats(df: DataFrame, column: str) -> tuple:
+    """(min, max, non-null count) of a column, in one aggregate."""
+    c = F.col(column)
+    row = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).first()
+    return row["lo"], row["hi"], row["n"]
+
+
+def values_at_ranks(df: DataFrame, column: str, ranks: Sequence[int], buckets: int = RANK_BUCKETS,
+                    collect_limit: int = RANK_COLLECT_LIMIT, stats: tuple | None = None) -> list[int]:
+    """The values at the given ranks (from 1, ascending) of a unique
+    integer column, without shuffling or sorting the table.
+
+    A pass counts the values of a range in equal-width value buckets (one
+    aggregate over one column, the range pushed down as a filter) and keeps,
+    for each rank, the bucket that holds it; passes repeat until each kept
+    range holds at most ``collect_limit`` values.  The kept ranges are then
+    read in one small query and the ranks picked from them.  The first pass
+    is shared by all ranks; with dense values it is the only one.
+    """
+    c = F.col(column)
+    lo, hi, n = stats if stats is not None else column_stats(df, column)
+    for r in ranks:
+        if r < 1 or r > n:
+            raise ValueError(f"rank {r} outside 1..{n}")
+    # per rank: (low, high, values before the range, values in the range)
+    state = {r: (lo, hi, 0, n) for r in ranks}
+    while True:
+        open_ranges = sorted({(a, b, before, k) for a, b, before, k in state.values() if k > collect_limit and b > a})
+        if not open_ranges:
+            break
+        for a, b, before, _ in open_ranges:
+            width = -(-(b - a + 1) // buckets)
+            counts = (df.where(c.between(a, b)).groupBy(F.floor((c - F.lit(a)) / F.lit(width)).alias("bucket"))
+                      .agg(F.count(F.lit(1)).alias("k")).collect())
+            for r, (ra, rb, rbefore, rk) in list(state.items()):
+                if (ra, rb, rbefore) != (a, b, before):
+                    continue
+                seen = before
+                for row in sorted(counts, key=lambda x: x["bucket"]):
+                    if seen + row["k"] >= r:
+                        low = a + row["bucket"] * width
+                        state[r] = (low, min(b, low + width - 1), seen, row["k"])
+                        break
+                    seen += row["k"]
+    ranges = sorted({(a, b) for a, b, _, _ in state.values()})
+    cond = None
+    for a, b in ranges:
+        term = c.between(a, b)
+        cond = term if cond is None else cond | term
+    values = sorted(r[0] for r in df.where(cond).select(c).collect())
+    out = []
+    for r in ranks:
+        a, _, before, _ = state[r]
+        start = next(i for i, v in enumerate(values) if v >= a)
+        out.append(values[start + (r - before) - 1])
+    return out
+
+
 def split_evenly(df: DataFrame, order: Sequence | str, parts: int, out: str = "split") -> DataFrame:
     """Order-preserving parts of ``ceil(rows / parts)`` rows numbered from 1;
-    trailing parts may be short or empty (10 rows in 4 give 3, 3, 3, 1)."""
-    numbered = row_ordinal(df, order, "_ordinal")
-    total = numbered.count()
+    trailing parts may be short or empty (10 rows in 4 give 3, 3, 3, 1).
+
+    With one unique integer ordering column, the last value of each part is
+    found by :func:`values_at_ranks` and every row is placed by comparing its
+    value with those cut values, a projection with no shuffle.  Otherwise
+    rows get global ordinals first (:func:`row_ordinal`).
+    """
+    cols = [order] if isinstance(order, str) else list(order)
+    single = len(cols) == 1 and isinstance(cols[0], str)
+    if single and df.schema[cols[0]].dataType.simpleString() in ("bigint", "int", "smallint", "tinyint"):
+        stats = column_stats(df, cols[0])
+        total = stats[2]
+        size = max(-(-total // parts), 1)
+        ranks = [k * size for k in range(1, parts) if k * size < total]
+        cuts = values_at_ranks(df, cols[0], ranks, stats=stats) if ranks else []
+        split = F.lit(len(cuts) + 1)
+        for i, cut in reversed(list(enumerate(cuts))):
+            split = F.when(F.col(cols[0]) <= F.lit(cut), F.lit(i + 1)).otherwise(split)
+        return df.withColumn(out, split.cast("int"))
+    total = df.count()
     size = max(-(-total // parts), 1)
+    numbered = row_ordinal(df, cols, "_ordinal")
     return (numbered.withColumn(out, (F.floor((F.col("_ordinal") - 1) / F.lit(size)) + 1).cast("int"))
             .drop("_ordinal"))
 

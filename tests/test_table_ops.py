@@ -88,3 +88,25 @@ def test_with_computed_keeps_one_copy(spark):
     row = out.first()
     # "w1" is found at 1 and "w2" at 4; every other word is absent
     assert (row["a"], row["b"]) == (6, 10)
+
+
+@pytest.mark.parametrize("limit", [3, 100_000])
+def test_value_at_rank_refines_exactly(spark, limit):
+    import random
+    random.seed(5)
+    ids = random.sample(range(-10**9, 10**9), 5000) + [10**12, 10**12 + 1]
+    df = spark.createDataFrame([(i,) for i in ids], "k long")
+    ordered = sorted(ids)
+    ranks = [1, 2, 1234, 1235, 4999, 5001, 5002]
+    assert T.values_at_ranks(df, "k", ranks, buckets=16, collect_limit=limit) == [ordered[r - 1] for r in ranks]
+
+
+def test_split_evenly_by_cut_values_matches_ordinals(spark):
+    import random
+    random.seed(9)
+    ids = random.sample(range(10**6), 1003)
+    df = spark.createDataFrame([(i,) for i in ids], "k long")
+    by_cut = {r["k"]: r["split"] for r in T.split_evenly(df, "k", 4).collect()}
+    ordered = sorted(ids)
+    size = -(-len(ids) // 4)
+    assert by_cut == {v: i // size + 1 for i, v in enumerate(ordered)}
