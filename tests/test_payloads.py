@@ -252,3 +252,29 @@ def test_stream_over_many_arrivals_equals_batch(spark, sf001, tmp_path):
     streamed = run_video_ingest(spark, landing, str(tmp_path / "ingest"), files_per_trigger=1, restarts=2)
     batch = P.flatten_videos(responses)
     assert_same_rows(streamed, batch.select("video_id", "video_url", "published_at").collect())
+
+
+def test_stream_replays_a_failed_batch_without_duplicates(spark, sf001, tmp_path, monkeypatch):
+    from songledger.streaming import videos as V
+    responses = spark.read.parquet(os.path.join(sf001, "landed_responses.parquet"))
+    landing = str(tmp_path / "landing")
+    responses.repartitionByRange(6, "response_id").sortWithinPartitions("response_id").write.parquet(landing)
+    original = V._process_batch
+    failed = []
+
+    def crash_after_append(session, batch, batch_id, root):
+        original(session, batch, batch_id, root)
+        if batch_id == 3 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("made-up failure after the append, before the batch is committed")
+
+    monkeypatch.setattr(V, "_process_batch", crash_after_append)
+    root = str(tmp_path / "ingest")
+    with pytest.raises(Exception):
+        V.run_video_ingest(spark, landing, root, files_per_trigger=1, restarts=0)
+    streamed = V.run_video_ingest(spark, landing, root, files_per_trigger=1, restarts=0)
+    assert failed == [3]
+    urls = [r["video_url"] for r in streamed.collect()]
+    assert len(urls) == len(set(urls))
+    batch = P.flatten_videos(responses).select("video_id", "video_url", "published_at")
+    assert_same_rows(streamed, batch.collect())
