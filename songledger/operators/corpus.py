@@ -211,3 +211,45 @@ def linguistic_features(docs: DataFrame, lexicon: DataFrame, polarity_df: DataFr
                     F.when(has, F.col("mean_word_length")).alias("mean_word_length"),
                     F.when(has, F.col("nd") / n).alias("diversity"),
                     F.when(has, F.col("polarity")).alias("polarity")))
+
+
+LEAD_GENRE = "Hip Hop"
+LEAD_WEIGHT = 70.0
+OTHERS_WEIGHT = 30.0
+
+
+def lead_genre_weights(labels: Column) -> Column:
+    """Weights of a track's keyword genres when one genre leads: the lead
+    genre (Hip Hop) gets 70, label i (from 0) of n otherwise gets
+    ``30 (n - i) / (n (n + 1) / 2)`` to 2 places; no floor, no adjustment.
+    A map from genre to weight."""
+    n = F.size(labels)
+    weights = F.transform(labels, lambda g, i: F.when(g == LEAD_GENRE, F.lit(LEAD_WEIGHT)).otherwise(
+        F.round(F.lit(OTHERS_WEIGHT) * (n - i) / (n * (n + 1) / 2.0), 2)))
+    return F.map_from_arrays(labels, weights)
+
+
+THEME_PARTS = [("noun", "Nouns"), ("verb", "Verbs"), ("adjective", "Descriptors")]
+EMOTION_LIMIT = 0.5
+
+
+def theme_weights(themes: DataFrame, polarity_df: DataFrame) -> DataFrame:
+    """Per track, the weight of each theme kind: 20 per kept word of a part
+    of speech (Nouns, Verbs, Descriptors), plus 'Positive Emotional Themes'
+    or 'Negative Emotional Themes' at 50 x |polarity| beyond +-0.5;
+    'Undefined Themes' = 100 when nothing else applies."""
+    counts = (themes.where(F.col("part") != "none").groupBy("track_id")
+              .agg(*[F.count_if(F.col("part") == part).alias(part) for part, _ in THEME_PARTS]))
+    joined = polarity_df.select("track_id", "polarity").join(counts, "track_id", "left")
+    p = F.col("polarity")
+    entries = [F.when(F.coalesce(F.col(part), F.lit(0)) > 0,
+                      F.struct(F.lit(name).alias("k"), (F.col(part) * 20.0).alias("v")))
+               for part, name in THEME_PARTS]
+    entries.append(F.when(p > EMOTION_LIMIT, F.struct(F.lit("Positive Emotional Themes").alias("k"),
+                                                      F.round(p * 50.0, 2).alias("v")))
+                   .when(p < -EMOTION_LIMIT, F.struct(F.lit("Negative Emotional Themes").alias("k"),
+                                                      F.round(F.abs(p) * 50.0, 2).alias("v"))))
+    kept = F.filter(F.array(*entries), lambda e: e.isNotNull())
+    undefined = F.array(F.struct(F.lit("Undefined Themes").alias("k"), F.lit(100.0).alias("v")))
+    return joined.select("track_id", F.map_from_entries(
+        F.when(F.size(kept) > 0, kept).otherwise(undefined)).alias("theme_weights"))

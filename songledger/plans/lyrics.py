@@ -273,8 +273,9 @@ def combine_genres(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lyrics_tagging(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One tag row per track: lyrics from the corpus, or else from its
-    fetched lyrics page; sentiment, compound valence, combined genres and
-    the top themes; written as one table."""
+    fetched lyrics page; sentiment, compound valence, combined genres, the
+    keyword genres weighted with Hip Hop leading, the top theme words and
+    the weight of each theme kind; written as one table."""
     base = _lyrics(spark, sf_dir).select("track_id", "lyrics", "genre")
     pages = extracted_lyrics(spark, sf_dir).select("track_id", F.col("lyrics").alias("page_lyrics"))
     merged = base.join(pages, "track_id", "left").select(
@@ -291,13 +292,18 @@ def lyrics_tagging(spark: SparkSession, sf_dir: str) -> DataFrame:
         "track_id", F.transform("k", lambda x: x["genre"]).alias("genres"))
     preds, _, _ = genre_predictions(spark, base, merged.select("track_id", "lyrics"))
     genres = combined_genres(keyword, pol.select("track_id", "polarity"), preds)
-    themes = (corpus.theme_words(docs, lex).groupBy("track_id")
+    words = corpus.theme_words(docs, lex)
+    themes = (words.groupBy("track_id")
               .agg(F.array_sort(F.collect_list(F.struct("part", "rank", "theme"))).alias("t"))
               .select("track_id", F.transform("t", lambda x: x["theme"]).alias("themes")))
+    weights = corpus.theme_weights(words, pol)
+    keyword_weights = keyword.select("track_id", corpus.lead_genre_weights(F.col("genres")).alias("keyword_genre_weights"))
     out = (merged.select("track_id", "lyrics_source").join(pol, "track_id", "left").join(val, "track_id", "left")
-           .join(genres, "track_id", "left").join(themes, "track_id", "left")
+           .join(genres, "track_id", "left").join(keyword_weights, "track_id", "left")
+           .join(themes, "track_id", "left").join(weights, "track_id", "left")
            .select("track_id", "lyrics_source", "polarity", "subjectivity",
-                   corpus.sentiment_label(F.col("polarity")).alias("sentiment"), "compound", "genres", "themes"))
+                   corpus.sentiment_label(F.col("polarity")).alias("sentiment"), "compound", "genres",
+                   "keyword_genre_weights", "themes", "theme_weights"))
     return write_and_reload(out, spark, "lyrics_tagging")
 
 

@@ -205,3 +205,25 @@ def test_slug_matches_unicode_nfkd(spark):
 def test_sentiment_matches_result_sql(spark, folder, job, sql):
     from tests.oracle import assert_matches_sql
     assert_matches_sql(job(spark, folder), sql, folder)
+
+
+def test_tag_table_weights(spark, sf001):
+    tags = {r["track_id"]: r for r in L.lyrics_tagging(spark, sf001).collect()}
+    themes = L.theme_words(spark, sf001).collect()
+    parts = Counter((r["track_id"], r["part"]) for r in themes if r["part"] != "none")
+    kg = {r["track_id"]: r["genres"] for r in L.keyword_genres(spark, sf001).collect()}
+    for tid, row in tags.items():
+        if row["lyrics_source"] != "corpus":
+            continue
+        want = {name: 20.0 * parts[(tid, part)] for part, name in
+                [("noun", "Nouns"), ("verb", "Verbs"), ("adjective", "Descriptors")] if parts[(tid, part)]}
+        p = row["polarity"]
+        if p is not None and p > 0.5:
+            want["Positive Emotional Themes"] = round(p * 50, 2)
+        elif p is not None and p < -0.5:
+            want["Negative Emotional Themes"] = round(abs(p) * 50, 2)
+        assert row["theme_weights"] == (want or {"Undefined Themes": 100.0})
+        g = kg[tid]
+        n = len(g)
+        lead = {x: 70.0 if x == "Hip Hop" else round((n - i) / (n * (n + 1) / 2) * 30, 2) for i, x in enumerate(g)}
+        assert {k: round(v, 2) for k, v in row["keyword_genre_weights"].items()} == lead
