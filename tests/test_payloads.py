@@ -59,6 +59,19 @@ def _duration(d):
     return f"{days * 24 + h:02d}:{mi:02d}:{s:02d}"
 
 
+def _utc(text):
+    """ISO 8601 text as a naive UTC datetime (Spark returns session-time
+    values without zone; the session zone is UTC); unparsable gives None."""
+    import datetime as dt
+    if not text:
+        return None
+    try:
+        t = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    except ValueError:
+        return None
+    return t.astimezone(dt.timezone.utc).replace(tzinfo=None) if t.tzinfo else t
+
+
 def _ascii(s):
     return None if s is None else re.sub(r"[^\x00-\x7f]", " ", s)
 
@@ -89,11 +102,12 @@ def test_flatten_videos(spark, folder):
             vs, vst, vc = v.get("snippet") or {}, v.get("statistics") or {}, v.get("contentDetails") or {}
             want.append((vid, _ascii(sn.get("title")), sn.get("country") or "N/A", _count(st.get("viewCount")),
                          _count(st.get("subscriberCount")), _count(st.get("videoCount")), _ascii(vs.get("title")),
+                         _utc(vs.get("publishedAt")),
                          f"https://video.example/watch?v={vid}",
                          *[_count(vst.get(k)) or 0 for k in ("viewCount", "likeCount", "dislikeCount", "commentCount")],
                          _duration(vc.get("duration") or "PT0S"), vs.get("categoryId") or "N/A",
                          vc.get("caption") or "false"))
-    got = PL.flatten_videos(spark, folder).drop("published_at")
+    got = PL.flatten_videos(spark, folder)
     assert_same_rows(got, want)
 
 
