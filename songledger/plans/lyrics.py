@@ -55,6 +55,8 @@ def lookup_urls(tracks: DataFrame, site: str = LYRICS_SITE) -> DataFrame:
 
 
 def lyrics_lookup_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three ranked lyrics-page addresses per track, from slugs of its artist and title (spaces as '-',
+    kept, removed)."""
     return lookup_urls(_lyrics(spark, sf_dir))
 
 
@@ -72,20 +74,26 @@ def extracted_lyrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def extract_lyrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lyrics text per track from its best-ranked fetched lyrics page that yields text; tracks without
+    one are left out."""
     return extracted_lyrics(spark, sf_dir)
 
 
 # --- sentiment -----------------------------------------------------------------------------
 
 def sentiment_polarity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean lexicon polarity and subjectivity of each track's lyrics over the tokens the lexicon
+    scores."""
     return corpus.polarity(_docs(spark, sf_dir), _lexicon(spark, sf_dir))
 
 
 def sentiment_valence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shares of negative, neutral and positive tokens and the compound valence of each track's lyrics."""
     return corpus.valence(_docs(spark, sf_dir), _lexicon(spark, sf_dir))
 
 
 def sentiment_label(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each track's polarity as a label from 'Very Negative' to 'Very Positive'."""
     p = sentiment_polarity(spark, sf_dir)
     return p.select("track_id", "polarity", corpus.sentiment_label(F.col("polarity")).alias("label"))
 
@@ -93,6 +101,8 @@ def sentiment_label(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- genres ------------------------------------------------------------------------------------
 
 def keyword_genres(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Genres whose keywords occur in a track's lyrics at least their minimum number of times, in genre
+    table order."""
     hits = corpus.keyword_hits(F.col("lyrics"), _genres(spark, sf_dir))
     return with_computed(_lyrics(spark, sf_dir).select("track_id", "lyrics"), k=hits).select(
         "track_id", F.transform("k", lambda x: x["genre"]).alias("genres"),
@@ -100,6 +110,8 @@ def keyword_genres(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rank_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first three keyword genres of each track weighted by rank to total 100 (floor 10); 'Unknown'
+    when none."""
     kg = keyword_genres(spark, sf_dir)
     labels = F.slice("genres", 1, 3)
     weighted = kg.select("track_id", labels.alias("g"), corpus.rank_weight_array(labels).alias("w"))
@@ -113,6 +125,8 @@ def rank_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def prototype_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The three genres whose reference embeddings are closest (mean cosine) to each track's embedding,
+    weighted to total 100."""
     top = corpus.prototype_ranking(F.col("embedding"), _genres(spark, sf_dir))
     ranked = with_computed(_lyrics(spark, sf_dir).select("track_id", "embedding"), top=top)
     return (ranked.select("track_id", F.posexplode(corpus.similarity_weights(F.col("top"))).alias("i", "x"))
@@ -123,10 +137,13 @@ def prototype_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- themes and features --------------------------------------------------------------------------
 
 def theme_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five most frequent nouns, verbs and adjectives of each track after stop words, with counts."""
     return corpus.theme_words(_docs(spark, sf_dir), _lexicon(spark, sf_dir))
 
 
 def linguistic_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per track: shares of verbs, nouns and adjectives, mean word length, lexical diversity and
+    polarity."""
     docs, lex = _docs(spark, sf_dir), _lexicon(spark, sf_dir)
     return corpus.linguistic_features(docs, lex, corpus.polarity(docs, lex).select("track_id", "polarity"))
 
@@ -266,6 +283,7 @@ def combined_genres(keyword: DataFrame, polarity_df: DataFrame, predicted: DataF
 
 
 def combine_genres(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Up to three genres per track from keywords, mood (polarity) and the genre model, Hip Hop first."""
     lyrics = _lyrics(spark, sf_dir).select("track_id", "lyrics", "genre")
     preds, _, _ = genre_predictions(spark, lyrics, lyrics)
     return combined_genres(keyword_genres(spark, sf_dir), sentiment_polarity(spark, sf_dir), preds)

@@ -96,6 +96,7 @@ def flatten_content_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def flatten_albums(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct albums per artist from the primary discography feed, with the public feed as fallback."""
     return P.flatten_albums(_responses(spark, sf_dir))
 
 
@@ -121,16 +122,19 @@ def flatten_track_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def enrich_tracks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Song name, album label and performer, writer and producer credits for each played track."""
     responses = _responses(spark, sf_dir)
     plays = P.flatten_track_plays(responses, P.flatten_albums(responses))
     return P.enrich_tracks(plays, responses)
 
 
 def lookup_artist_genres(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The genres of the first search hit for each searched artist name (latest fetch)."""
     return P.artist_genres(_responses(spark, sf_dir))
 
 
 def works_chart(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows of every country's works chart from the fetched chart pages (not written)."""
     return P.chart_rows(_responses(spark, sf_dir), unescape_entities)
 
 
