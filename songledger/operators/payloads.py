@@ -212,7 +212,7 @@ def flatten_track_plays(responses: DataFrame, albums: DataFrame) -> DataFrame:
     return (tracks.join(info, "album_id", "left").select(
         "album_id", (F.col("i") + 1).cast("int").alias("position"), "album_name", "artist_name",
         F.coalesce(t["name"], F.lit("Name not available")).alias("track_name"),
-        F.coalesce(F.when(pc.rlike(r"^[0-9]+$"), pc.try_cast("bigint")), F.lit(0)).cast("bigint").alias("playcount"),
+        F.coalesce(F.when(pc.rlike(INTEGER_PATTERN), pc.try_cast("bigint")), F.lit(0)).cast("bigint").alias("playcount"),
         F.coalesce(t["uri"], F.lit("URI not available")).alias("uri"),
         F.coalesce(F.col("it.uid"), F.lit("UID not available")).alias("uid"),
         "release_date", "snapshot", track_id_from_uri(t["uri"]).alias("track_id")))

@@ -177,7 +177,7 @@ def test_albums_and_track_plays(spark, folder):
             parts = uri.split(":") if uri else []
             name, artists, date = info.get(al, (None, None, None))
             want.append((al, i, name, artists, t.get("name") or "Name not available",
-                         int(pc) if re.fullmatch(r"[0-9]+", pc) else 0, uri or "URI not available",
+                         int(pc) if re.fullmatch(r"[+-]?[0-9]+", pc) else 0, uri or "URI not available",
                          it.get("uid") or "UID not available", date,
                          parts[2] if len(parts) == 3 and parts[1] == "track" else ""))
     got = PL.flatten_track_plays(spark, folder).drop("snapshot")
