@@ -227,3 +227,41 @@ def test_tag_table_weights(spark, sf001):
         n = len(g)
         lead = {x: 70.0 if x == "Hip Hop" else round((n - i) / (n * (n + 1) / 2) * 30, 2) for i, x in enumerate(g)}
         assert {k: round(v, 2) for k, v in row["keyword_genre_weights"].items()} == lead
+
+
+def _separable_corpus(folder):
+    """Made-up corpus for the test: three genres with disjoint vocabularies."""
+    import random
+    random.seed(3)
+    vocab = {"Folk": ["river", "meadow", "fiddle", "harvest", "cottage", "lantern"],
+             "Electronic": ["synth", "laser", "circuit", "neon", "voltage", "pulse"],
+             "Blues": ["whiskey", "sorrow", "train", "midnight", "guitar", "rain"]}
+    rows = []
+    for g, words in vocab.items():
+        for i in range(40):
+            text = "\n".join(" ".join(random.choice(words) for _ in range(8)) for _ in range(6))
+            rows.append((f"{g[:2]}{i:03d}", "Artist", f"Title {i}", text, g, [0.0] * 32))
+    pd.DataFrame(rows, columns=["track_id", "artist", "title", "lyrics", "genre", "embedding"]) \
+        .to_parquet(os.path.join(folder, "lyrics_corpus.parquet"))
+    words = sorted({w for ws in vocab.values() for w in ws})
+    pd.DataFrame({"word": words, "tag": ["NN"] * len(words), "polarity": [0.0] * len(words),
+                  "subjectivity": [0.0] * len(words), "valence": [0.0] * len(words),
+                  "stop": [False] * len(words)}).to_parquet(os.path.join(folder, "lexicon.parquet"))
+    return {r[0]: r[4] for r in rows}
+
+
+def test_cluster_themes_separates_vocabularies(spark, tmp_path):
+    truth = _separable_corpus(str(tmp_path))
+    got = {r["track_id"]: r["cluster"] for r in L.cluster_themes(spark, str(tmp_path)).collect()}
+    assert set(got) == set(truth)
+    by_genre = {}
+    for tid, g in truth.items():
+        by_genre.setdefault(g, set()).add(got[tid])
+    assert all(len(c) == 1 for c in by_genre.values())
+    assert len({next(iter(c)) for c in by_genre.values()}) == 3
+
+
+def test_genre_classifier_on_separable_data(spark, tmp_path):
+    truth = _separable_corpus(str(tmp_path))
+    top = {r["track_id"]: r["genre"] for r in L.genre_classifier(spark, str(tmp_path)).collect() if r["rank"] == 1}
+    assert sum(top[t] == g for t, g in truth.items()) / len(truth) >= 0.95
