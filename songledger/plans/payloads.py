@@ -158,3 +158,35 @@ def chart_works_status(spark: SparkSession, sf_dir: str) -> DataFrame:
            .select("country", "page", "rank", "work_id",
                    F.when(F.col("found"), F.lit("found")).otherwise(F.lit("not found")).alias("status")))
     return write_and_reload(out, spark, "chart_works_status", partition_by=["country", "status"])
+
+
+# --- result SQL (DuckDB) -------------------------------------------------------------------------
+
+LOOKUP_ARTIST_GENRES_SQL = """
+WITH r AS (
+  SELECT request_key, body,
+         row_number() OVER (PARTITION BY request_key ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM landed_responses WHERE endpoint = 'artist_search' AND status = 200)
+SELECT request_key AS artist_name,
+       coalesce(CASE WHEN json_valid(body) THEN CAST(json_extract(body, '$.artists.items[0].genres') AS VARCHAR[]) END,
+                []::VARCHAR[]) AS genres
+FROM r WHERE rn = 1
+"""
+
+FLATTEN_CONTENT_PAGES_SQL = """
+WITH r AS (
+  SELECT endpoint, request_key AS owner, page, status, fetched_at, response_id,
+         CASE WHEN json_valid(body) AND json_type(body, '$.items') = 'ARRAY' THEN json_extract(body, '$.items') END AS items
+  FROM landed_responses WHERE endpoint IN ('assets', 'claims')),
+failed AS (SELECT DISTINCT endpoint, owner FROM r WHERE status <> 200 OR items IS NULL),
+good AS (
+  SELECT *, row_number() OVER (PARTITION BY endpoint, owner, page ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM r WHERE status = 200 AND items IS NOT NULL),
+kept AS (SELECT g.* FROM good g ANTI JOIN failed f USING (endpoint, owner) WHERE g.rn = 1),
+it AS (SELECT endpoint, owner, page, i, json_extract(items, '$[' || (i - 1) || ']') AS item
+       FROM kept, range(1, CAST(json_array_length(items) AS BIGINT) + 1) AS t(i))
+SELECT endpoint, owner, CAST(page AS INTEGER) AS page, CAST(i AS INTEGER) AS position,
+       json_extract_string(item, '$.id') AS item_id, json_extract_string(item, '$.type') AS item_type,
+       json_extract_string(item, '$.status') AS item_status
+FROM it
+"""

@@ -292,3 +292,12 @@ def test_stream_replays_a_failed_batch_without_duplicates(spark, sf001, tmp_path
     assert len(urls) == len(set(urls))
     batch = P.flatten_videos(responses).select("video_id", "video_url", "published_at")
     assert_same_rows(streamed, batch.collect())
+
+
+@pytest.mark.parametrize("job,sql", [(PL.lookup_artist_genres, PL.LOOKUP_ARTIST_GENRES_SQL),
+                                     (PL.flatten_content_pages, PL.FLATTEN_CONTENT_PAGES_SQL)])
+@pytest.mark.parametrize("base", ["sf0001", "sf001", "odd"])
+def test_payload_jobs_match_result_sql(spark, request, job, sql, base):
+    from tests.oracle import assert_matches_sql
+    folder = request.getfixturevalue(base)
+    assert_matches_sql(job(spark, folder), sql, folder)
