@@ -364,3 +364,28 @@ SELECT track_id, polarity,
             WHEN polarity >= 0.5 THEN 'Very Positive' ELSE 'Positive' END AS label
 FROM ({SENTIMENT_POLARITY_SQL})
 """
+
+KEYWORD_GENRES_SQL = """
+WITH g AS (SELECT row_number() OVER () AS gi, genre, keywords, min_hits FROM genres),
+t AS (SELECT track_id, lower(lyrics) AS x, lyrics IS NOT NULL AND lyrics <> '' AS ok FROM lyrics_corpus),
+h AS (SELECT t.track_id, g.gi, g.genre, g.min_hits,
+             CAST(len(list_filter(list_distinct(g.keywords), lambda k: contains(t.x, k))) AS INTEGER) AS hits
+      FROM t JOIN g ON t.ok)
+SELECT t.track_id,
+       coalesce(list(h.genre ORDER BY h.gi) FILTER (WHERE h.hits >= h.min_hits), []::VARCHAR[]) AS genres,
+       coalesce(list(h.hits ORDER BY h.gi) FILTER (WHERE h.hits >= h.min_hits), []::INTEGER[]) AS hits
+FROM t LEFT JOIN h USING (track_id) GROUP BY t.track_id
+"""
+
+RANK_WEIGHTS_SQL = f"""
+WITH k AS ({KEYWORD_GENRES_SQL}),
+l AS (SELECT track_id, genres[1:3] AS g FROM k),
+e AS (SELECT track_id, unnest(g) AS genre, generate_subscripts(g, 1) AS i, len(g) AS n FROM l WHERE len(g) > 0),
+w AS (SELECT track_id, genre, i, greatest(10.0, round(100.0 * (n - i + 1) / (n * (n + 1) / 2.0), 2)) AS w FROM e),
+t AS (SELECT track_id, sum(w) FILTER (WHERE i > 1) AS rest FROM w GROUP BY track_id)
+SELECT w.track_id, genre, CAST(i AS INTEGER) AS rank,
+       CASE WHEN i = 1 THEN round(100.0 - coalesce(t.rest, 0.0), 2) ELSE w END AS weight
+FROM w JOIN t USING (track_id)
+UNION ALL
+SELECT track_id, 'Unknown' AS genre, 1 AS rank, 100.0 AS weight FROM l WHERE len(g) = 0
+"""

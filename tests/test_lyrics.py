@@ -265,3 +265,9 @@ def test_genre_classifier_on_separable_data(spark, tmp_path):
     truth = _separable_corpus(str(tmp_path))
     top = {r["track_id"]: r["genre"] for r in L.genre_classifier(spark, str(tmp_path)).collect() if r["rank"] == 1}
     assert sum(top[t] == g for t, g in truth.items()) / len(truth) >= 0.95
+
+
+@pytest.mark.parametrize("job,sql", [(L.keyword_genres, L.KEYWORD_GENRES_SQL), (L.rank_weights, L.RANK_WEIGHTS_SQL)])
+def test_genre_lists_match_result_sql(spark, folder, job, sql):
+    from tests.oracle import assert_matches_sql
+    assert_matches_sql(job(spark, folder), sql, folder)
