@@ -190,3 +190,39 @@ SELECT endpoint, owner, CAST(page AS INTEGER) AS page, CAST(i AS INTEGER) AS pos
        json_extract_string(item, '$.status') AS item_status
 FROM it
 """
+
+FLATTEN_ALBUMS_SQL = """
+WITH prim AS (
+  SELECT request_key AS artist_id, page, response_id, i AS pos,
+         json_extract(body, '$.data.artist.discography.albums.items[' || (i - 1) || ']') AS it
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN json_extract(body, '$.data.artist.discography.albums.items') END AS items
+        FROM landed_responses WHERE endpoint = 'artist_albums' AND status = 200) r,
+       range(1, CAST(coalesce(json_array_length(items), 0) AS BIGINT) + 1) AS t(i)),
+pub AS (
+  SELECT request_key AS artist_id, page, response_id, i AS pos,
+         json_extract(body, '$.items[' || (i - 1) || ']') AS it
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN json_extract(body, '$.items') END AS items
+        FROM landed_responses WHERE endpoint = 'artist_albums_public' AND status = 200) r,
+       range(1, CAST(coalesce(json_array_length(items), 0) AS BIGINT) + 1) AS t(i)),
+p AS (SELECT artist_id, page, response_id, pos, json_extract_string(it, '$.id') AS album_id,
+             json_extract_string(it, '$.name') AS album_name, json_extract_string(it, '$.date.isoString') AS release_date,
+             json_extract_string(it, '$.artists.items[*].profile.name') AS names, 'primary' AS source
+      FROM prim),
+f AS (SELECT artist_id, page, response_id, pos, json_extract_string(it, '$.id') AS album_id,
+             json_extract_string(it, '$.name') AS album_name, json_extract_string(it, '$.release_date') AS release_date,
+             json_extract_string(it, '$.artists[*].name') AS names, 'fallback' AS source
+      FROM pub),
+both_ AS (SELECT * FROM p WHERE album_id IS NOT NULL
+          UNION ALL
+          SELECT * FROM f WHERE album_id IS NOT NULL
+            AND artist_id NOT IN (SELECT artist_id FROM p WHERE album_id IS NOT NULL)),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY artist_id, album_id ORDER BY page, response_id, pos) AS rn
+           FROM both_)
+SELECT artist_id, album_id, album_name, release_date,
+       array_to_string(list_filter(list_filter(coalesce(names, []::VARCHAR[]), lambda x: x IS NOT NULL),
+                                   lambda x, i: list_position(list_filter(coalesce(names, []::VARCHAR[]),
+                                                                          lambda y: y IS NOT NULL), x) = i), ', ')
+         AS artists,
+       source
+FROM firsts WHERE rn = 1
+"""

@@ -301,3 +301,10 @@ def test_payload_jobs_match_result_sql(spark, request, job, sql, base):
     from tests.oracle import assert_matches_sql
     folder = request.getfixturevalue(base)
     assert_matches_sql(job(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("base", ["sf0001", "sf001", "odd"])
+def test_albums_match_result_sql(spark, request, base):
+    from tests.oracle import assert_matches_sql
+    folder = request.getfixturevalue(base)
+    assert_matches_sql(PL.flatten_albums(spark, folder), PL.FLATTEN_ALBUMS_SQL, folder)
