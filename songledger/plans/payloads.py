@@ -226,3 +226,28 @@ SELECT artist_id, album_id, album_name, release_date,
        source
 FROM firsts WHERE rn = 1
 """
+
+FLATTEN_TRACK_PLAYS_SQL = f"""
+WITH a AS ({FLATTEN_ALBUMS_SQL}),
+info AS (SELECT album_id, arg_min(album_name, artist_id) AS album_name, arg_min(artists, artist_id) AS artist_name,
+                arg_min(release_date, artist_id) AS release_date FROM a GROUP BY album_id),
+latest AS (
+  SELECT request_key AS album_id, fetched_at,
+         CASE WHEN json_valid(body) THEN json_extract(body, '$.data.album.tracks.items') END AS items,
+         row_number() OVER (PARTITION BY request_key ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM landed_responses WHERE endpoint = 'album_tracks' AND status = 200),
+t AS (SELECT album_id, fetched_at, i, json_extract(items, '$[' || (i - 1) || ']') AS it
+      FROM latest, range(1, CAST(coalesce(json_array_length(items), 0) AS BIGINT) + 1) AS r(i) WHERE rn = 1),
+f AS (SELECT album_id, fetched_at, i, json_extract_string(it, '$.uid') AS uid,
+             json_extract_string(it, '$.track.uri') AS uri, json_extract_string(it, '$.track.name') AS name,
+             regexp_replace(json_extract_string(it, '$.track.playcount'), '^\\s+|\\s+$', '', 'g') AS pc
+      FROM t)
+SELECT f.album_id, CAST(i AS INTEGER) AS position, info.album_name, info.artist_name,
+       coalesce(name, 'Name not available') AS track_name,
+       CASE WHEN regexp_full_match(pc, '[+-]?[0-9]+') THEN TRY_CAST(pc AS BIGINT) ELSE 0 END AS playcount,
+       coalesce(uri, 'URI not available') AS uri, coalesce(uid, 'UID not available') AS uid, info.release_date,
+       CAST(fetched_at AS TIMESTAMP) AS snapshot,
+       CASE WHEN uri IS NOT NULL AND len(string_split(uri, ':')) = 3 AND string_split(uri, ':')[2] = 'track'
+            THEN string_split(uri, ':')[3] ELSE '' END AS track_id
+FROM f LEFT JOIN info USING (album_id)
+"""

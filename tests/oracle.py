@@ -55,6 +55,9 @@ def _plain(v):
         return tuple(_plain(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, float) and math.isnan(v):
         return None
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        import datetime as dt
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
