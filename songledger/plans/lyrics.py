@@ -389,3 +389,27 @@ FROM w JOIN t USING (track_id)
 UNION ALL
 SELECT track_id, 'Unknown' AS genre, 1 AS rank, 100.0 AS weight FROM l WHERE len(g) = 0
 """
+
+THEME_WORDS_SQL = r"""
+WITH toks AS (
+  SELECT track_id, unnest(tl) AS token, generate_subscripts(tl, 1) - 1 AS pos
+  FROM (SELECT track_id, list_filter(string_split_regex(regexp_replace(lower(lyrics), '[^a-z\s]', '', 'g'), '\s+'),
+                                     lambda t: t <> '') AS tl
+        FROM lyrics_corpus WHERE lyrics IS NOT NULL AND lyrics <> '')),
+tagged AS (SELECT t.track_id, t.token, t.pos, coalesce(l.tag, 'NN') AS tag, coalesce(l.stop, false) AS stop
+           FROM toks t LEFT JOIN lexicon l ON l.word = t.token),
+parts AS (SELECT track_id, token, pos,
+                 CASE WHEN tag IN ('NN', 'NNS') THEN 'noun' WHEN tag IN ('VB', 'VBD') THEN 'verb'
+                      WHEN tag = 'JJ' THEN 'adjective' END AS part
+          FROM tagged WHERE NOT stop),
+counted AS (SELECT track_id, part, token, count(*) AS cnt, min(pos) AS first_pos
+            FROM parts WHERE part IS NOT NULL GROUP BY track_id, part, token),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY track_id, part ORDER BY cnt DESC, first_pos) AS rk FROM counted),
+top AS (SELECT track_id, part, CAST(rk AS INTEGER) AS rank, token AS word, CAST(cnt AS INTEGER) AS count,
+               token || ' (' || cnt || ')' AS theme, 20.0 AS weight
+        FROM ranked WHERE rk <= 5)
+SELECT * FROM top
+UNION ALL
+SELECT track_id, 'none', 1, NULL, NULL, 'Undefined Themes', 100.0
+FROM lyrics_corpus WHERE track_id NOT IN (SELECT track_id FROM top)
+"""

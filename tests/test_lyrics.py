@@ -271,3 +271,8 @@ def test_genre_classifier_on_separable_data(spark, tmp_path):
 def test_genre_lists_match_result_sql(spark, folder, job, sql):
     from tests.oracle import assert_matches_sql
     assert_matches_sql(job(spark, folder), sql, folder)
+
+
+def test_theme_words_match_result_sql(spark, folder):
+    from tests.oracle import assert_matches_sql
+    assert_matches_sql(L.theme_words(spark, folder), L.THEME_WORDS_SQL, folder)
