@@ -251,3 +251,57 @@ SELECT f.album_id, CAST(i AS INTEGER) AS position, info.album_name, info.artist_
             THEN string_split(uri, ':')[3] ELSE '' END AS track_id
 FROM f LEFT JOIN info USING (album_id)
 """
+
+
+def _whole_count_sql(x: str) -> str:
+    t = f"regexp_replace(replace({x}, ',', ''), '^\\s+|\\s+$', '', 'g')"
+    return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END)"
+
+
+def _duration_sql(x: str) -> str:
+    pattern = r"^P(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?$"
+
+    def part(i):
+        return f"coalesce(TRY_CAST(nullif(regexp_extract({x}, '{pattern}', {i}), '') AS BIGINT), 0)"
+    ok = f"(regexp_matches({x}, '{pattern}') AND {x} <> 'P' AND NOT suffix({x}, 'T'))"
+    return (f"(CASE WHEN {ok} THEN printf('%02d:%02d:%02d', {part(1)} * 24 + {part(2)}, {part(3)}, {part(4)}) "
+            f"ELSE {x} END)")
+
+
+def _first_item_sql(endpoint: str, key: str) -> str:
+    return f"""
+  SELECT request_key AS {key}, json_extract(body, '$.items[0]') AS it,
+         row_number() OVER (PARTITION BY request_key ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM landed_responses
+  WHERE endpoint = '{endpoint}' AND status = 200 AND json_valid(body)
+    AND json_type(body, '$.items') = 'ARRAY' AND json_type(body, '$.items[0]') = 'OBJECT'"""
+
+
+FLATTEN_VIDEOS_SQL = f"""
+WITH ch AS ({_first_item_sql('channel', 'channel_id')}),
+c AS (SELECT channel_id,
+             regexp_replace(json_extract_string(it, '$.snippet.title'), '[^\\x00-\\x7F]', ' ', 'g') AS channel_name,
+             coalesce(json_extract_string(it, '$.snippet.country'), 'N/A') AS country,
+             {_whole_count_sql("json_extract_string(it, '$.statistics.viewCount')")} AS total_views,
+             {_whole_count_sql("json_extract_string(it, '$.statistics.subscriberCount')")} AS subscribers,
+             {_whole_count_sql("json_extract_string(it, '$.statistics.videoCount')")} AS total_videos,
+             json_extract_string(it, '$.contentDetails.relatedPlaylists.uploads') AS playlist_id
+      FROM ch WHERE rn = 1),
+pl AS (SELECT DISTINCT request_key AS playlist_id, unnest(json_extract_string(body, '$.items[*].snippet.resourceId.videoId')) AS video_id
+       FROM landed_responses WHERE endpoint = 'playlist_items' AND status = 200 AND json_valid(body)),
+vr AS ({_first_item_sql('video', 'video_id')}),
+v AS (SELECT video_id, it FROM vr WHERE rn = 1)
+SELECT v.video_id, c.channel_name, c.country, c.total_views, c.subscribers, c.total_videos,
+       regexp_replace(json_extract_string(it, '$.snippet.title'), '[^\\x00-\\x7F]', ' ', 'g') AS video_title,
+       CAST(TRY_CAST(json_extract_string(it, '$.snippet.publishedAt') AS TIMESTAMPTZ) AS TIMESTAMP) AS published_at,
+       '{P.WATCH_PAGE}' || v.video_id AS video_url,
+       coalesce({_whole_count_sql("json_extract_string(it, '$.statistics.viewCount')")}, 0) AS view_count,
+       coalesce({_whole_count_sql("json_extract_string(it, '$.statistics.likeCount')")}, 0) AS like_count,
+       coalesce({_whole_count_sql("json_extract_string(it, '$.statistics.dislikeCount')")}, 0) AS dislike_count,
+       coalesce({_whole_count_sql("json_extract_string(it, '$.statistics.commentCount')")}, 0) AS comment_count,
+       {_duration_sql("coalesce(json_extract_string(it, '$.contentDetails.duration'), 'PT0S')")} AS duration,
+       coalesce(json_extract_string(it, '$.snippet.categoryId'), 'N/A') AS category_id,
+       coalesce(json_extract_string(it, '$.contentDetails.caption'), 'false') AS captions
+FROM c JOIN pl USING (playlist_id) JOIN v USING (video_id)
+WHERE pl.video_id IS NOT NULL
+"""

@@ -315,3 +315,10 @@ def test_track_plays_match_result_sql(spark, request, base):
     from tests.oracle import assert_matches_sql
     folder = request.getfixturevalue(base)
     assert_matches_sql(PL.flatten_track_plays(spark, folder), PL.FLATTEN_TRACK_PLAYS_SQL, folder)
+
+
+@pytest.mark.parametrize("base", ["sf0001", "sf001", "odd"])
+def test_videos_match_result_sql(spark, request, base):
+    from tests.oracle import assert_matches_sql
+    folder = request.getfixturevalue(base)
+    assert_matches_sql(PL.flatten_videos(spark, folder), PL.FLATTEN_VIDEOS_SQL, folder)
