@@ -305,3 +305,58 @@ SELECT v.video_id, c.channel_name, c.country, c.total_views, c.subscribers, c.to
 FROM c JOIN pl USING (playlist_id) JOIN v USING (video_id)
 WHERE pl.video_id IS NOT NULL
 """
+
+
+def _latest_body_sql(endpoint: str, key: str, value: str, name: str) -> str:
+    return f"""
+  SELECT {key}, {name} FROM (
+    SELECT request_key AS {key}, CASE WHEN json_valid(body) THEN {value} END AS {name},
+           row_number() OVER (PARTITION BY request_key ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM landed_responses WHERE endpoint = '{endpoint}' AND status = 200) WHERE rn = 1"""
+
+
+def _ordered_distinct_sql(x: str) -> str:
+    kept = f"list_filter({x}, lambda v: v IS NOT NULL)"
+    return f"list_filter({kept}, lambda v, i: list_position({kept}, v) = i)"
+
+
+ENRICH_TRACKS_SQL = f"""
+WITH tp AS ({FLATTEN_TRACK_PLAYS_SQL}),
+base AS (SELECT album_id, position, track_id FROM tp WHERE track_id <> ''),
+trk AS (SELECT track_id, json_extract_string(j, '$.name') AS song_name, json_extract_string(j, '$.album.id') AS meta_album_id
+        FROM ({_latest_body_sql('track', 'track_id', 'body', 'j')})),
+alb AS ({_latest_body_sql('album', 'meta_album_id', "json_extract_string(body, '$.label')", 'label')}),
+crl AS ({_latest_body_sql('credits', 'track_id', "json_extract(body, '$.roleCredits')", 'rc')}),
+items AS (
+  SELECT track_id, i, json_extract(rc, '$[' || (i - 1) || ']') AS credit
+  FROM crl, range(1, CAST(coalesce(json_array_length(rc), 0) AS BIGINT) + 1) AS r(i)),
+roles AS (
+  SELECT track_id, i, lower(json_extract_string(credit, '$.roleTitle')) AS t,
+         json_extract_string(credit, '$.artists[*].name') AS names
+  FROM items),
+mapped AS (
+  SELECT track_id, i, names,
+         CASE WHEN contains(t, 'performer') OR contains(t, 'artist') THEN 'performed_by'
+              WHEN contains(t, 'writer') OR contains(t, 'composer') OR contains(t, 'lyricist') THEN 'written_by'
+              WHEN contains(t, 'producer') THEN 'produced_by' END AS role
+  FROM roles),
+agg AS (SELECT track_id, role, flatten(list(names ORDER BY i)) AS nm FROM mapped WHERE role IS NOT NULL
+        GROUP BY track_id, role),
+joined AS (SELECT track_id, role, nullif(array_to_string({_ordered_distinct_sql('nm')}, ', '), '') AS names FROM agg),
+piv AS (SELECT track_id,
+               max(names) FILTER (WHERE role = 'performed_by') AS performed_by,
+               max(names) FILTER (WHERE role = 'written_by') AS written_by,
+               max(names) FILTER (WHERE role = 'produced_by') AS produced_by
+        FROM joined GROUP BY track_id)
+SELECT b.album_id, b.position, b.track_id,
+       CASE WHEN trk.track_id IS NOT NULL THEN coalesce(trk.song_name, 'Not Found') ELSE 'Not Found' END AS song_name,
+       CASE WHEN trk.track_id IS NOT NULL THEN coalesce(alb.label, '') ELSE '' END AS label,
+       CASE WHEN trk.track_id IS NOT NULL AND crl.track_id IS NOT NULL THEN coalesce(piv.performed_by, '-') ELSE '-' END
+         AS performed_by,
+       CASE WHEN trk.track_id IS NOT NULL AND crl.track_id IS NOT NULL THEN coalesce(piv.written_by, '-') ELSE '-' END
+         AS written_by,
+       CASE WHEN trk.track_id IS NOT NULL AND crl.track_id IS NOT NULL THEN coalesce(piv.produced_by, '-') ELSE '-' END
+         AS produced_by
+FROM base b LEFT JOIN trk USING (track_id) LEFT JOIN alb ON alb.meta_album_id = trk.meta_album_id
+     LEFT JOIN crl ON crl.track_id = b.track_id LEFT JOIN piv ON piv.track_id = b.track_id
+"""

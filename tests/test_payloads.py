@@ -322,3 +322,10 @@ def test_videos_match_result_sql(spark, request, base):
     from tests.oracle import assert_matches_sql
     folder = request.getfixturevalue(base)
     assert_matches_sql(PL.flatten_videos(spark, folder), PL.FLATTEN_VIDEOS_SQL, folder)
+
+
+@pytest.mark.parametrize("base", ["sf0001", "sf001", "odd"])
+def test_enrich_tracks_match_result_sql(spark, request, base):
+    from tests.oracle import assert_matches_sql
+    folder = request.getfixturevalue(base)
+    assert_matches_sql(PL.enrich_tracks(spark, folder), PL.ENRICH_TRACKS_SQL, folder)
