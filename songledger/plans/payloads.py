@@ -268,17 +268,18 @@ def _duration_sql(x: str) -> str:
             f"ELSE {x} END)")
 
 
-def _first_item_sql(endpoint: str, key: str) -> str:
+def _first_item_sql(endpoint: str, key: str, responses: str = "landed_responses") -> str:
     return f"""
   SELECT request_key AS {key}, json_extract(body, '$.items[0]') AS it,
          row_number() OVER (PARTITION BY request_key ORDER BY fetched_at DESC, response_id DESC) AS rn
-  FROM landed_responses
+  FROM {responses}
   WHERE endpoint = '{endpoint}' AND status = 200 AND json_valid(body)
     AND json_type(body, '$.items') = 'ARRAY' AND json_type(body, '$.items[0]') = 'OBJECT'"""
 
 
-FLATTEN_VIDEOS_SQL = f"""
-WITH ch AS ({_first_item_sql('channel', 'channel_id')}),
+def _flatten_videos_sql(responses: str = "landed_responses") -> str:
+    return f"""
+WITH ch AS ({_first_item_sql('channel', 'channel_id', responses)}),
 c AS (SELECT channel_id,
              regexp_replace(json_extract_string(it, '$.snippet.title'), '[^\\x00-\\x7F]', ' ', 'g') AS channel_name,
              coalesce(json_extract_string(it, '$.snippet.country'), 'N/A') AS country,
@@ -288,8 +289,8 @@ c AS (SELECT channel_id,
              json_extract_string(it, '$.contentDetails.relatedPlaylists.uploads') AS playlist_id
       FROM ch WHERE rn = 1),
 pl AS (SELECT DISTINCT request_key AS playlist_id, unnest(json_extract_string(body, '$.items[*].snippet.resourceId.videoId')) AS video_id
-       FROM landed_responses WHERE endpoint = 'playlist_items' AND status = 200 AND json_valid(body)),
-vr AS ({_first_item_sql('video', 'video_id')}),
+       FROM {responses} WHERE endpoint = 'playlist_items' AND status = 200 AND json_valid(body)),
+vr AS ({_first_item_sql('video', 'video_id', responses)}),
 v AS (SELECT video_id, it FROM vr WHERE rn = 1)
 SELECT v.video_id, c.channel_name, c.country, c.total_views, c.subscribers, c.total_videos,
        regexp_replace(json_extract_string(it, '$.snippet.title'), '[^\\x00-\\x7F]', ' ', 'g') AS video_title,
@@ -307,6 +308,20 @@ WHERE pl.video_id IS NOT NULL
 """
 
 
+FLATTEN_VIDEOS_SQL = _flatten_videos_sql()
+
+INCREMENTAL_VIDEO_INGEST_SQL = f"SELECT video_id, video_url, published_at FROM ({FLATTEN_VIDEOS_SQL})"
+
+INSERT_NEW_VIDEOS_SQL = f"""
+WITH target AS ({_flatten_videos_sql(
+    "(SELECT * FROM landed_responses WHERE fetched_at < TIMESTAMPTZ '2025-01-01 00:00:00+00')")}),
+batch AS ({FLATTEN_VIDEOS_SQL}),
+fresh AS (SELECT *, row_number() OVER (PARTITION BY video_url ORDER BY video_id) AS rn
+          FROM batch WHERE video_url NOT IN (SELECT video_url FROM target))
+SELECT video_id, video_url, video_title, published_at, view_count FROM fresh WHERE rn = 1
+"""
+
+
 def _latest_body_sql(endpoint: str, key: str, value: str, name: str) -> str:
     return f"""
   SELECT {key}, {name} FROM (
