@@ -22,7 +22,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from songledger.llm.hashing import shingle_sets, slices
 from songledger.llm.storage import stored
@@ -44,6 +44,7 @@ def _exchange(words: int, ranges: int):
     hashes, by equal ranges of the hash space."""
     def flush(ids, sets):
         sizes = np.array([len(s) for s in sets], np.int64)
+        prints = b"".join(hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets)
         lower = [s[: len(s) - _least(len(s)) + -(-len(s) // 4)] for s in sets]
         owner = np.repeat(np.arange(len(sets)), [len(s) for s in lower])
         hashes = np.concatenate(lower)
@@ -60,10 +61,11 @@ def _exchange(words: int, ranges: int):
         ids = ids.tobytes()
         yield {"range": [int(r) for r in range(ranges)], "ids": [ids] * ranges,
                "sizes": [sizes.tobytes()] + [b""] * (ranges - 1), "known": [known.tobytes()] + [b""] * (ranges - 1),
+               "prints": [prints] + [b""] * (ranges - 1),
                "hashes": [hashes[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts, cuts[1:])],
                "owners": [owner[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]}
 
-    schema = pa.schema([("range", pa.int32())] + [(c, pa.binary()) for c in ("ids", "sizes", "known", "hashes", "owners")])
+    schema = pa.schema([("range", pa.int32())] + [(c, pa.binary()) for c in ("ids", "sizes", "known", "prints", "hashes", "owners")])
 
     def run(batches):
         ids, sets, held = [], [], 0
@@ -93,7 +95,7 @@ def _count(table: pa.Table) -> pa.Table:
     owners = [np.frombuffer(r["owners"], np.uint16) for r in rows]
     _, at, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
     shared = np.split(times[at] > 1, np.cumsum([len(h) for h in hashes])[:-1])
-    ids, sizes, counts = [], [], []
+    ids, sizes, counts, prints = [], [], [], []
     for r, owner, hit in zip(rows, owners, shared):
         own = np.frombuffer(r["ids"], np.int64)
         count = np.bincount(owner[hit & (owner != _MANY)], minlength=len(own))
@@ -104,11 +106,13 @@ def _count(table: pa.Table) -> pa.Table:
         ids.append(own[keep])
         sizes.append(size if len(size) else np.zeros(len(keep), np.int64))
         counts.append(count[keep])
-    return pa.table({"id": np.concatenate(ids), "n": np.concatenate(sizes), "shared": np.concatenate(counts)})
+        prints += [r["prints"][i: i + 16] for i in range(0, 16 * len(size), 16)] if len(size) else [None] * len(keep)
+    return pa.table({"id": np.concatenate(ids), "n": np.concatenate(sizes), "shared": np.concatenate(counts),
+                     "print": pa.array(prints, pa.binary())})
 
 
 def _sets(words: int):
-    schema = pa.schema([("id", pa.int64()), ("copy_of", pa.binary()), ("n", pa.int64()), ("grams", pa.list_(pa.int64()))])
+    schema = pa.schema([("id", pa.int64()), ("print", pa.binary()), ("n", pa.int64()), ("grams", pa.list_(pa.int64()))])
 
     def run(batches):
         for batch in batches:
@@ -134,9 +138,10 @@ def _join_block(table: pa.Table) -> pa.Table:
     seeks, member = rows["seeks"].to_numpy(), ~rows["seeks"].to_numpy()
     grams = rows["grams"].combine_chunks()
     grams = grams if isinstance(grams, pa.Array) else grams.chunk(0)
-    values, ends = grams.flatten().to_numpy(), np.concatenate([[0], np.cumsum(n)])
-    held = np.repeat(member, n)
-    owner = np.repeat(np.arange(len(ids)), n)[held]
+    length = grams.value_lengths().to_numpy()
+    values, ends = grams.flatten().to_numpy(), np.concatenate([[0], np.cumsum(length)])
+    held = np.repeat(member, length)
+    owner = np.repeat(np.arange(len(ids)), length)[held]
     order = np.argsort(values[held], kind="stable")
     index, owner = values[held][order], owner[order]
     group = {int(i): int(i) for i in ids}
@@ -174,13 +179,13 @@ def linked_pairs(sets: DataFrame) -> DataFrame:
     others connect it already.
     """
     tokens = sets.select("id", "n", F.explode("grams").alias("gram"))
-    common = tokens.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") > 1)
-    # Rarest first; n-grams without a second holder come before all others.
-    ranked = (tokens.join(common, "gram").groupBy("id", "n")
-              .agg(F.array_sort(F.collect_list(F.struct("holders", "gram"))).alias("held"))
-              .withColumn("spare", F.size("held") - F.ceil(F.col("n") * SHARE / WHOLE).cast("int") + 1)
-              .where(F.col("spare") > 0))
-    meeting = stored(ranked.select("id", F.explode(F.slice("held", 1, F.col("spare"))["gram"]).alias("gram")), "meeting")
+    common = tokens.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("gram"))).where("holders > 1")
+    # Rarest first; n-grams without a second holder come before all others,
+    # and as no pair shares them, they are left out from here on.
+    sets = stored(common.groupBy("id", "n").agg(F.array_sort(F.collect_set(F.struct("holders", "gram")))["gram"].alias("grams"))
+                  .withColumn("spare", F.size("grams") - F.ceil(F.col("n") * SHARE / WHOLE).cast("int") + 1)
+                  .where(F.col("spare") > 0), "common")
+    meeting = sets.select("id", F.explode(F.slice("grams", F.lit(1), F.col("spare"))).alias("gram"))
     pivots = meeting.groupBy("gram").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("docs")).where(F.col("docs") > 1)
     pairs = meeting.join(pivots, "gram").where(F.col("id") != F.col("pivot")).select("id", "pivot").distinct()
     with_sets = pairs.join(sets, "id").join(sets.select(F.col("id").alias("pivot"), F.col("n").alias("pivot_n"),
@@ -238,20 +243,23 @@ def similar_components(docs: DataFrame, words: int = 5, id_col: str = "doc_id",
     are linked when their sets have a Jaccard similarity of 0.75 or more, and
     ``component_id`` is the smallest id reachable by links.  Documents
     without words (null and empty texts) have empty sets and no links.  Ids
-    are integers; rows that repeat an id are one document with the texts of
-    all of them, and rows without an id are left out.
+    are integers; of rows that repeat an id only one counts, the same in every
+    run, and rows without an id are left out.
     """
     ranges = max(64, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(F.col("id").isNotNull())
-    parts = texts.mapInArrow(_exchange(words, ranges), "range int, ids binary, sizes binary, known binary, hashes binary, owners binary")
-    sizes = stored(parts.groupBy("range").applyInArrow(_count, "id long, n long, shared long")
-                   .groupBy("id").agg(F.max("n").alias("n"), F.sum("shared").alias("shared")), "sizes")
-    candidates = sizes.where("n > 0 and 16 * shared >= 3 * n").select("id")
-    found = stored(texts.join(candidates, "id", "left_semi").where("text is not null")
-                   .mapInArrow(_sets(words), "id long, copy_of binary, n long, grams array<long>").where("n > 0"), "sets")
-    first = found.groupBy("copy_of").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    copies = found.select("id", "copy_of").join(first.where("copies > 1"), "copy_of").where("id != first")
-    distinct = found.join(first.select("copy_of", F.col("first").alias("id")), ["copy_of", "id"], "left_semi").select("id", "n", "grams")
+    parts = texts.mapInArrow(_exchange(words, ranges), "range int, ids binary, sizes binary, known binary, prints binary, hashes binary, owners binary")
+    sizes = stored(parts.groupBy("range").applyInArrow(_count, "id long, n long, shared long, print binary")
+                   .groupBy("id").agg(F.max(F.struct("print", "n")).alias("set"), F.sum("shared").alias("shared"))
+                   .select("id", "set.*", "shared"), "sizes")
+    candidates = sizes.where("n > 0 and 16 * shared >= 3 * n").select("id", "print")
+    # Equal sets are joined as one.
+    first = candidates.groupBy("print").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    copies = candidates.join(first.where("copies > 1"), "print").where("id != first")
+    wanted = first.select(F.col("first").alias("id"), F.col("print").alias("wanted"))
+    distinct = stored(texts.join(wanted.select("id"), "id", "left_semi").where("text is not null")
+                      .mapInArrow(_sets(words), "id long, print binary, n long, grams array<long>")
+                      .join(wanted, "id").where("print = wanted").select("id", "n", "grams"), "sets")
     links = linked_pairs(distinct).unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
     labels = components(links)
     return (sizes.join(labels, "id", "left")
