@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from songledger.llm.hashing import hash_words, mix, slices
+from songledger.llm.hashing import CHUNK_BYTES, hash_words, mix, slices
 from songledger.llm.labelled import training_sample
 
 _REPEAT = np.uint64(0xA5A5A5A5A5A5A5A5)
@@ -57,7 +57,7 @@ def train(texts: pa.Array, labels: np.ndarray, bits: int = 20, epochs: int = 3,
     size = 1 << bits
     z, n = np.zeros(size + 1), np.zeros(size + 1)  # the last coordinate is the bias
     docs = []
-    for piece in slices(texts):
+    for piece in slices(texts, CHUNK_BYTES // 4):
         buckets, first = features(piece, bits)
         for a, b in zip(first[:-1], first[1:]):
             index, count = np.unique(buckets[a:b], return_counts=True)

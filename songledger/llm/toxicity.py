@@ -65,7 +65,7 @@ def train(texts: pa.Array, labels: np.ndarray, bits: int = 18, dimension: int =
     """Fit vectors and softmax together by Adagrad steps over small batches
     of documents in a fixed shuffled order."""
     docs = []
-    for piece in slices(texts):
+    for piece in slices(texts, CHUNK_BYTES // 4):
         parts = list(subwords(piece, bits))
         buckets, owner = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
         keys, counts = np.unique(owner * (1 << bits) + buckets, return_counts=True)
