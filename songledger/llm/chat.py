@@ -36,7 +36,9 @@ class Repair:
 
     def add(self, role: str | None, text: str | None):
         costs, back = {}, {}
-        for now in (USER, ASSISTANT, SYSTEM):
+        # Only a system turn can stay one: else a whole conversation could
+        # turn out to be one long system turn at its very end.
+        for now in (USER, ASSISTANT, SYSTEM) if role == SYSTEM else (USER, ASSISTANT):
             label = 0.0 if role == now or role is None else RELABEL
             for before, cost in self.costs.items():
                 if before == now:
@@ -126,7 +128,8 @@ def format_chats(turns: DataFrame, conversation: str = "conv_id", order: str = "
 
     ``n_sources`` counts the given turns merged into it; an inserted one has
     0.  Roles are compared without case and white space at the ends; null and
-    unknown ones take whichever role costs least.  Turns with equal order are
+    unknown ones become user or assistant turns, whichever costs less, and no
+    other turn becomes a system turn.  Turns with equal order are
     taken by role and text, and a row that repeats another counts once.  A
     null text is empty.  Rows without a conversation id form one conversation.
     """

@@ -1,7 +1,7 @@
 """Removal of lines that many documents share.
 
 Line keys are hashed, and equal ranges of the hash space are dealt to tasks
-that sort them by key, document and position, so first occurrences come out
+that sort them by key and document, so first occurrences come out
 of one pass over sorted rows.  What comes back is a run-length coded keep
 map per document; text is never moved to find it.
 
@@ -44,13 +44,13 @@ def line_keep_maps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
             .withColumn("range", F.shiftrightunsigned("hash", 48))
             .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(SHARDS))))
     newest = F.col("id").desc_nulls_last()
-    by_shard = Window.partitionBy("range", "shard", "hash").orderBy(newest, "position")
+    by_shard = Window.partitionBy("range", "shard", "hash").orderBy(newest)
     by_key = Window.partitionBy("range", "hash")
     ranked = rows.repartition("range", "shard").withColumn("place", F.dense_rank().over(by_shard))
     # A document behind min_docs others of its own shard can't be the last holder.
     behind = ranked.where(F.col("place") > min_docs)
     leading = (ranked.where(F.col("place") <= min_docs).repartition("range")
-               .withColumn("place", F.dense_rank().over(by_key.orderBy(newest, "position")))
+               .withColumn("place", F.dense_rank().over(by_key.orderBy(newest)))
                .withColumn("holders", F.max("place").over(by_key))
                .where((F.col("holders") >= min_docs) & (F.col("place") > 1)))
     columns = ["id", "text_hash", "position"]
