@@ -49,15 +49,16 @@ class _Containers(HTMLParser):
                 if _matches(a, sel):
                     opened[i] = True
                     self.depth[i] += 1
-        self.stack.append(opened)
+        self.stack.append((tag, opened))
 
     def handle_endtag(self, tag):
-        if tag in VOID_TAGS or not self.stack:
-            return
-        opened = self.stack.pop()
-        for i, o in enumerate(opened):
-            if o:
-                self.depth[i] -= 1
+        # An end tag also ends what was left open inside its element.
+        while any(tag == t for t, _ in self.stack):
+            name, opened = self.stack.pop()
+            for i, o in enumerate(opened):
+                self.depth[i] -= o
+            if name == tag:
+                break
 
     def handle_data(self, data):
         for i, d in enumerate(self.depth):

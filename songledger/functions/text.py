@@ -126,26 +126,27 @@ def blank_non_ascii(c) -> Column:
 
 
 def format_iso_duration(c) -> Column:
-    """ISO 8601 duration to ``HH:MM:SS``, days folded into hours.
+    """ISO 8601 duration to ``HH:MM:SS``: weeks and days fold into hours,
+    surplus minutes and seconds carry over, fractions of a second are cut.
 
     Hours may exceed 99 (``format_string`` never truncates).  Text that is
     not a duration passes through unchanged.
     """
     c = col_(c)
-    pattern = r"^P(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?$"
+    pattern = r"^P(?:(\d+)W)?(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:[.,]\d+)?S)?)?$"
 
     def part(i):
         return F.coalesce((F.nullif(F.regexp_extract(c, pattern, i), F.lit(""))).try_cast("bigint"), F.lit(0))
 
     ok = c.rlike(pattern) & (c != "P") & ~c.endswith("T")
-    hours = part(1) * 24 + part(2)
-    return F.when(ok, F.format_string("%02d:%02d:%02d", hours, part(3), part(4))).otherwise(c)
+    seconds = (((part(1) * 7 + part(2)) * 24 + part(3)) * 60 + part(4)) * 60 + part(5)
+    return F.when(ok, F.format_string("%02d:%02d:%02d", F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60)).otherwise(c)
 
 
 def hms_seconds(c) -> Column:
     """``HH:MM:SS`` to seconds; anything else gives null."""
     c = strip_ws(c)
-    ok = c.rlike(r"^\d+:\d{1,2}:\d{1,2}$")
+    ok = c.rlike(r"^\d{2}:[0-5]\d:[0-5]\d$")
     parts = F.split(c, ":")
     secs = ((parts[0]).try_cast("int") * 3600 + (parts[1]).try_cast("int") * 60
             + (parts[2]).try_cast("int"))

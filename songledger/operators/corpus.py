@@ -126,7 +126,7 @@ def rank_weight_array(labels: Column, floor: float = 10.0) -> Column:
     n = F.size(labels)
     raw = F.transform(labels, lambda g, i: F.greatest(
         F.lit(floor), F.round(F.lit(100.0) * (n - i) / (n * (n + 1) / 2.0), 2)))
-    rest = F.aggregate(F.slice(raw, 2, 1000), F.lit(0.0), lambda acc, x: acc + x)
+    rest = F.aggregate(F.slice(raw, F.lit(2), F.size(raw)), F.lit(0.0), lambda acc, x: acc + x)
     return F.transform(raw, lambda w, i: F.when(i == 0, F.round(F.lit(100.0) - rest, 2)).otherwise(w))
 
 
@@ -155,7 +155,7 @@ def similarity_weights(top: Column) -> Column:
     """Weights of ranked similarities: similarity x 100 to 2 places, the
     first adjusted so the weights total 100."""
     weights = F.transform(top, lambda x: F.round(x["similarity"] * 100.0, 2))
-    rest = F.aggregate(F.slice(weights, 2, 1000), F.lit(0.0), lambda acc, x: acc + x)
+    rest = F.aggregate(F.slice(weights, F.lit(2), F.size(weights)), F.lit(0.0), lambda acc, x: acc + x)
     return F.transform(top, lambda x, i: F.struct(
         x["genre"].alias("genre"), x["similarity"].alias("similarity"),
         F.when(i == 0, F.round(F.lit(100.0) - rest, 2)).otherwise(F.round(x["similarity"] * 100.0, 2))

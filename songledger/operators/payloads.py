@@ -243,7 +243,7 @@ def credits(responses: DataFrame) -> DataFrame:
     out = latest.select("track_id", roles.alias("r"))
 
     def names(role):
-        picked = F.flatten(F.transform(F.filter("r", lambda x: x["role"] == role), lambda x: x["names"]))
+        picked = F.flatten(F.transform(F.filter("r", lambda x: x["role"] == role), lambda x: F.coalesce(x["names"], F.array().cast("array<string>"))))
         joined = join_distinct(F.coalesce(picked, F.array().cast("array<string>")))
         return F.when(joined == "", F.lit("-")).otherwise(joined).alias(role)
     return out.select("track_id", *[names(role) for role, _ in CREDIT_ROLES])

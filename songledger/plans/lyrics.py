@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, IDF, Normalizer, PCA, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IDF, Normalizer, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -61,15 +61,16 @@ def lyrics_lookup_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def extracted_lyrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Lyrics of each track from its best-ranked fetched page that yields text."""
+    """Lyrics of each track from its best-ranked fetched page that yields
+    text; of several fetches of a page, the latest that yields any."""
     urls = lookup_urls(_lyrics(spark, sf_dir))
     pages = (read_table(spark, sf_dir, "landed_responses")
              .where((F.col("endpoint") == "lyrics_page") & (F.col("status") == 200))
-             .select(F.col("request_key").alias("url"), "body"))
+             .select(F.col("request_key").alias("url"), "body", "fetched_at", "response_id"))
     texts = (pages.join(urls, "url")
-             .select("track_id", "url_rank", lyrics_from_page(F.col("body")).alias("lyrics"))
+             .select("track_id", "url_rank", (-F.unix_micros("fetched_at")).alias("age"), (-F.col("response_id")).alias("order"), lyrics_from_page(F.col("body")).alias("lyrics"))
              .where(F.col("lyrics").isNotNull()))
-    best = texts.groupBy("track_id").agg(F.min_by(F.struct("url_rank", "lyrics"), "url_rank").alias("b"))
+    best = texts.groupBy("track_id").agg(F.min_by(F.struct("url_rank", "lyrics"), F.struct("url_rank", "age", "order")).alias("b"))
     return best.select("track_id", "b.url_rank", "b.lyrics")
 
 
@@ -148,14 +149,14 @@ def linguistic_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return corpus.linguistic_features(docs, lex, corpus.polarity(docs, lex).select("track_id", "polarity"))
 
 
-VOCABULARY = 1_000
+ALL_WORDS = 2**31 - 1
 CLUSTERS = 3
 TOP_TERMS = 5
 MOOD_LIMIT = 0.5
 
 
 def cluster_themes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Three k-means clusters of TF-IDF term weights (reduced by PCA).
+    """Three k-means clusters of the TF-IDF weights of all terms.
 
     Each cluster is named after the longest of its five terms with the
     highest mean TF-IDF; a track whose polarity is beyond +-0.5 gets the
@@ -166,11 +167,10 @@ def cluster_themes(spark: SparkSession, sf_dir: str) -> DataFrame:
     text = docs.where(corpus.has_text("lyrics")).select("track_id", word_tokens("lyrics").alias("words"))
     pipeline = Pipeline(stages=[
         StopWordsRemover(inputCol="words", outputCol="terms"),
-        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=VOCABULARY),
+        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=ALL_WORDS),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="unit"),
-        PCA(inputCol="unit", outputCol="reduced", k=5),
-        KMeans(featuresCol="reduced", predictionCol="cluster", k=CLUSTERS, seed=42),
+        KMeans(featuresCol="unit", predictionCol="cluster", k=CLUSTERS, seed=42),
     ])
     model = pipeline.fit(text)
     vocab = model.stages[1].vocabulary
@@ -197,45 +197,44 @@ MODEL_TOKENS = 200
 HOLDOUT_BUCKETS = 5
 
 
-def _model_words(docs: DataFrame) -> DataFrame:
+def _model_words(docs: DataFrame, tokens: int | None) -> DataFrame:
     words = word_tokens("lyrics")
-    return docs.select("track_id", words.alias("all_words"), F.slice(words, 1, MODEL_TOKENS).alias("words"))
+    return docs.select("*", words.alias("all_words"), (F.slice(words, 1, tokens) if tokens else words).alias("words"))
 
 
-def genre_predictions(spark: SparkSession, labelled: DataFrame, scored: DataFrame, top: int = 3):
+def genre_predictions(spark: SparkSession, labelled: DataFrame, scored: DataFrame, top: int = 3,
+                      vocabulary: int = ALL_WORDS, tokens: int | None = None):
     """Fit the genre model on ``labelled`` (track_id, lyrics, genre) and
     return the top predictions for ``scored`` (track_id, lyrics), the model
     and the held-out accuracy.
 
-    The vocabulary is the 5,000 most frequent words of the training texts;
-    each track's features are the counts (IDF-weighted) of those words among
-    its first 200 tokens.  A fifth of the labelled tracks, chosen by a hash
+    Features are the IDF-weighted counts of the ``vocabulary`` most frequent
+    words of the training texts among a track's first ``tokens`` tokens; by
+    default of all words in the whole text.  A fifth of the labelled tracks, chosen by a hash
     of the track id, is held out; the hash keeps the split the same whatever
     the partitioning.
     """
     rows = (labelled.where(corpus.has_text("lyrics"))
             .select("track_id", "lyrics", F.coalesce("genre", F.lit(UNKNOWN)).alias("label_text")))
-    rows = _model_words(rows).join(rows.select("track_id", "label_text"), "track_id")
+    rows = _model_words(rows, tokens)
     holdout = F.pmod(F.xxhash64("track_id"), F.lit(HOLDOUT_BUCKETS)) == 0
     train, test = rows.where(~holdout), rows.where(holdout)
-    vocabulary = CountVectorizer(inputCol="all_words", outputCol="tf", vocabSize=MODEL_VOCABULARY).fit(train)
-    vocabulary.setInputCol("words")
+    counts = CountVectorizer(inputCol="all_words", outputCol="tf", vocabSize=vocabulary).fit(train)
+    counts.setInputCol("words")
+    index = StringIndexer(inputCol="label_text", outputCol="label").fit(train)
     pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
-        vocabulary,
+        counts,
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
                            family="multinomial"),
     ])
-    model = pipeline.fit(train)
-    labels = model.stages[0].labelsArray[0]
-    tested = model.transform(test)
-    acc_row = tested.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()
+    model = pipeline.fit(index.transform(train))
+    names = F.array(*[F.lit(x) for x in index.labelsArray[0]])
+    right = F.get(names, F.col("prediction").cast("int")) == F.col("label_text")
+    acc_row = model.transform(test).agg(F.avg(right.cast("double")).alias("a")).first()
     accuracy = None if acc_row is None else acc_row["a"]
-    feats = _model_words(scored.where(corpus.has_text("lyrics")))
-    probs = model.transform(feats.withColumn("label_text", F.lit(UNKNOWN))).select(
+    probs = model.transform(_model_words(scored.where(corpus.has_text("lyrics")), tokens)).select(
         "track_id", vector_to_array("probability").alias("p"))
-    names = F.array(*[F.lit(x) for x in labels])
     structs = F.zip_with(F.col("p"), names, lambda prob, g: F.struct(
         (-prob).alias("neg"), g.alias("genre"), prob.alias("probability")))
     ranked = probs.select("track_id", F.slice(F.sort_array(structs), 1, top).alias("t"))
@@ -249,7 +248,7 @@ def genre_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Top three genres per track with lyrics from a model trained on the
     labelled corpus; the model and its held-out accuracy are saved."""
     lyrics = _lyrics(spark, sf_dir).select("track_id", "lyrics", "genre")
-    preds, model, accuracy = genre_predictions(spark, lyrics, lyrics)
+    preds, model, accuracy = genre_predictions(spark, lyrics, lyrics, vocabulary=MODEL_VOCABULARY, tokens=MODEL_TOKENS)
     root = run_folder(spark, "genre_classifier")
     model.write().save(f"{root}/model")
     write_result(spark.createDataFrame([(accuracy,)], "heldout_accuracy double"), f"{root}/report")
