@@ -133,9 +133,9 @@ def _sets(words: int):
 def _join_block(table: pa.Table) -> pa.Table:
     """Links inside one block of a region: each seeker against the members
     in its distance window, one link per group that is connected so far."""
-    rows = table.sort_by([("id", "ascending"), ("seeks", "descending")])
+    rows = table.sort_by("id")
     ids, far, n = (rows[c].to_numpy() for c in ("id", "distance", "n"))
-    seeks, member = rows["seeks"].to_numpy(), ~rows["seeks"].to_numpy()
+    seeks, member = rows["seeks"].to_numpy(), rows["member"].to_numpy()
     grams = rows["grams"].combine_chunks()
     grams = grams if isinstance(grams, pa.Array) else grams.chunk(0)
     length = grams.value_lengths().to_numpy()
@@ -187,9 +187,12 @@ def linked_pairs(sets: DataFrame) -> DataFrame:
                   .where(F.col("spare") > 0), "common")
     meeting = sets.select("id", F.explode(F.slice("grams", F.lit(1), F.col("spare"))).alias("gram"))
     pivots = meeting.groupBy("gram").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("docs")).where(F.col("docs") > 1)
-    pairs = meeting.join(pivots, "gram").where(F.col("id") != F.col("pivot")).select("id", "pivot").distinct()
-    with_sets = pairs.join(sets, "id").join(sets.select(F.col("id").alias("pivot"), F.col("n").alias("pivot_n"),
-                                                        F.col("grams").alias("pivot_grams")), "pivot")
+    # Pairs are narrow.  Once stored, their size is known before the sets are
+    # joined to them, and only the sets of pivots move to the pivots' side.
+    pairs = stored(meeting.join(pivots, "gram").where(F.col("id") != F.col("pivot")).select("id", "pivot").distinct(), "pairs")
+    pivot_sets = (pairs.select(F.col("pivot").alias("id")).distinct().join(sets, "id")
+                  .select(F.col("id").alias("pivot"), F.col("n").alias("pivot_n"), F.col("grams").alias("pivot_grams")))
+    with_sets = pairs.join(sets, "id").join(pivot_sets, "pivot")
     shared = F.size(F.array_intersect("grams", "pivot_grams"))
     region = stored(with_sets.select("pivot", "id", "n", shared.alias("shared"), (F.col("n") + F.col("pivot_n") - shared).alias("union"))
                     .select("pivot", "id", "n", (1 - F.col("shared") / F.col("union")).alias("distance"),
@@ -202,13 +205,18 @@ def linked_pairs(sets: DataFrame) -> DataFrame:
             .where(F.col("nearest").isNotNull() & (F.col("docs") > 1))
             .select("pivot", "nearest", F.ceil(F.col("seeking") / BLOCK_HASHES).cast("int").alias("rows"),
                     F.ceil(F.col("all") / BLOCK_HASHES).cast("int").alias("columns")))
-    inside = (region.join(plan, "pivot").where(F.col("distance") >= F.col("nearest") - limit - 1e-9).join(sets.select("id", "grams"), "id"))
-    spread = lambda count: F.pmod(F.xxhash64("id"), count).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
-    columns = ["pivot", "id", "n", "distance", "grams"]
-    seeking = inside.where(seekers).select(*columns, F.lit(True).alias("seeks"), spread(F.col("rows")).alias("row"), every(F.col("columns")).alias("column"))
-    members = inside.select(*columns, F.lit(False).alias("seeks"), spread(F.col("columns")).alias("column"), every(F.col("rows")).alias("row"))
-    within = seeking.unionByName(members).groupBy("pivot", "row", "column").applyInArrow(_join_block, "a long, b long")
+    inside = region.join(plan, "pivot").where(F.col("distance") >= F.col("nearest") - limit - 1e-9)
+    # A seeker visits all blocks of its row, a member all blocks of its
+    # column; a seeker is also a member, and goes only once to the block where
+    # both meet.
+    row, column = (F.pmod(F.xxhash64("id"), F.col(count)).cast("int") for count in ("rows", "columns"))
+    block = lambda r, c, seeks, member: F.struct(r.alias("row"), c.alias("column"), seeks.alias("seeks"), member.alias("member"))
+    seeking = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda c: block(row, c, F.lit(True), c == column))
+    held = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: block(r, column, F.lit(False), F.lit(True)))
+    visits = F.when(seekers, F.concat(seeking, F.filter(held, lambda x: x["row"] != row))).otherwise(held)
+    blocks = stored(inside.select("pivot", "id", "n", "distance", F.inline(visits)), "blocks")
+    within = (blocks.join(sets.select("id", "grams"), "id").groupBy("pivot", "row", "column")
+              .applyInArrow(_join_block, "a long, b long"))
     return region.where("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b")).unionByName(within)
 
 
@@ -256,7 +264,7 @@ def similar_components(docs: DataFrame, words: int = 5, id_col: str = "doc_id",
     # Equal sets are joined as one.
     first = candidates.groupBy("print").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     copies = candidates.join(first.where("copies > 1"), "print").where("id != first")
-    wanted = first.select(F.col("first").alias("id"), F.col("print").alias("wanted"))
+    wanted = stored(first.select(F.col("first").alias("id"), F.col("print").alias("wanted")), "wanted")
     distinct = stored(texts.join(wanted.select("id"), "id", "left_semi").where("text is not null")
                       .mapInArrow(_sets(words), "id long, print binary, n long, grams array<long>")
                       .join(wanted, "id").where("print = wanted").select("id", "n", "grams"), "sets")
