@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songledger.functions.text import hms_seconds, minutes_seconds_text
+from songledger.operators.components import connected_components
 from songledger.operators.tables import column_difference as column_difference_op
 from songledger.operators.tables import first_non_null_per_key, forward_fill, key_occurrences
 from songledger.sinks.files import write_and_reload, write_result
@@ -286,3 +287,30 @@ SELECT video_url, claim_code AS cp_code, first_row,
             ORDER BY sheet_row) AS ranges
 FROM c GROUP BY video_url, claim_code, first_row
 """
+
+
+# --- one id per work ---------------------------------------------------------------------
+
+def unify_works(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each catalog row with the id and size of its work.
+
+    Rows are one work if they share a code, or a title and a composer, or are
+    joined by a chain of such rows.  Each key links its rows to its lowest
+    row, so a key with many rows gives as many links, not all pairs.
+    """
+    rows = read_table(spark, sf_dir, "catalog_works")
+    tidy = lambda text: F.trim(F.regexp_replace(text, r"\s+", " "))
+    title = tidy(F.replace(F.upper("title"), F.lit(" *JRM*"), F.lit("")))
+    names = F.transform(F.split(F.upper("composers"), "[/,]"), tidy)
+    composers = F.array_distinct(F.filter(names, lambda n: ~n.isin("", "UNKNOWN WRITER")))
+    by_code = rows.where("work_code is not null").select("catalog_row", F.struct(F.lit(None).cast("string").alias("title"), F.col("work_code").alias("value")).alias("key"))
+    by_title = (rows.select("catalog_row", title.alias("title"), F.explode(composers).alias("value")).where("title != ''")
+                .select("catalog_row", F.struct("title", "value").alias("key")))
+    keys = by_code.unionByName(by_title).select("catalog_row", F.xxhash64("key").alias("hash"), "key")
+    lowest = keys.groupBy("hash", "key").agg(F.min("catalog_row").alias("b"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    links = keys.alias("k").join(lowest.alias("l"), (F.col("k.hash") == F.col("l.hash")) & F.col("k.key").eqNullSafe(F.col("l.key")))
+    works = connected_components(links.select(F.col("catalog_row").alias("a"), "b"))
+    sizes = works.groupBy("component").agg(F.count(F.lit(1)).alias("work_rows"))
+    linked = works.join(sizes, "component").select(F.col("id").alias("catalog_row"), "component", "work_rows")
+    return (rows.select("catalog_row").join(linked, "catalog_row", "left")
+            .select("catalog_row", F.coalesce("component", "catalog_row").alias("work_id"), F.coalesce("work_rows", F.lit(1)).cast("long").alias("work_rows")))

@@ -19,6 +19,7 @@ from songledger.operators.tables import first_row_per_key, row_ordinal as row_or
 from songledger.plans.sqlbits import blank, dec, isrc_key as sql_isrc_key, nonblank, strip, sum0
 from songledger.sinks.files import write_and_reload
 from songledger.sources.tables import read_table, require_columns
+from songledger.sources.workbooks import header_key, read_workbooks
 
 REGISTRATIONS = "work_registrations"
 REGISTRY = "recording_registry"
@@ -490,20 +491,10 @@ def sheet_columns() -> list[str]:
     return cols
 
 
-def header_key(name: str) -> str:
-    """Sheet header to column name: lower case, runs of other characters
-    to one underscore ('Composer 1 First Name' -> 'composer_1_first_name')."""
-    import re
-
-    return re.sub(r"[^a-z0-9]+", "_", name.strip().lower()).strip("_")
-
-
 def registration_sheets(spark: SparkSession, folder: str, header_row: int = 2, name_glob: str = "*.xlsx") -> DataFrame:
     """Registration workbooks of a folder as the registration table: one
     row per sheet row, keyed by file and row, headers conformed to the
     column names and absent slot columns null."""
-    from songledger.sources.workbooks import read_workbooks
-
     raw = read_workbooks(spark, folder, name_glob=name_glob, header_row=header_row)
     by_key = {header_key(c): c for c in raw.columns if c not in ("source_file", "row_number")}
     file_name = F.regexp_extract("source_file", r"([^/]+)$", 1)
@@ -514,6 +505,13 @@ def registration_sheets(spark: SparkSession, folder: str, header_row: int = 2, n
           for c in sheet_columns()])
 
 
+def conform_sheet(rows: DataFrame) -> DataFrame:
+    """Workbook rows (source_file, row_number, cells by column name) as the
+    registration table; columns without a heading are null."""
+    return rows.select("source_file", "row_number", F.col("cells")["cwrindex"].alias("cwr_index"),
+                       *[F.col("cells")[c].alias(c) for c in sheet_columns()])
+
+
 def workbook_warnings(spark: SparkSession, folder: str, registry_dir: str, header_row: int = 2) -> DataFrame:
     """The ordered warning list of every titled row of a folder of
     registration workbooks, checked against the ISRC registry table."""

@@ -16,6 +16,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -118,6 +119,35 @@ def read_workbooks(spark: SparkSession, folder: str, name_glob: str = "*.xlsx",
     return cells.select("source_file", "row_number", *[F.col("cells")[n].alias(n) for n in names])
 
 
+def header_key(name: str) -> str:
+    """Heading to column name: lower case, a remark on what shares total
+    dropped, runs of other characters to one underscore ('Composer 1 Share
+    (Total = 100)' -> 'composer_1_share')."""
+    return re.sub(r"[^a-z0-9]+", "_", re.sub(r"\(total[^)]*\)", "", name.lower())).strip("_")
+
+
+def workbook_rows(files: DataFrame, name: str = "file_name", content: str = "content") -> DataFrame:
+    """Rows of the first sheet of workbooks kept as bytes in a table.
+
+    Headings stand in the first sheet row and notes on them in the second.
+    Returns (source_file, row_number, cells by column name, error); a file that
+    can't be read gives one row with its error.
+    """
+    def run(batches):
+        for pdf in batches:
+            for file, data in zip(pdf[name], pdf[content]):
+                try:
+                    rows = dict(sheet_rows(bytes(data)))
+                except (zipfile.BadZipFile, ElementTree.ParseError, KeyError, ValueError, AttributeError, TypeError, EOFError, zlib.error) as e:
+                    yield pd.DataFrame({"source_file": [file], "row_number": [None], "cells": [None], "error": [repr(e)]})
+                    continue
+                header = {i: header_key(text) for i, text in rows.get(1, {}).items()}
+                found = [(file, n, {header[i]: v for i, v in cells.items() if i in header}, None) for n, cells in rows.items() if n > 2]
+                yield pd.DataFrame(found, columns=["source_file", "row_number", "cells", "error"])
+
+    return files.select(name, content).mapInPandas(run, "source_file string, row_number long, cells map<string,string>, error string")
+
+
 def _ship_by_value() -> None:
     import sys
 

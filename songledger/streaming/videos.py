@@ -65,6 +65,16 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
     fresh.write.mode("append").parquet(target)
 
 
+def landed_files(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+    """The Parquet files of a folder, or one file, as a stream."""
+    reader = spark.readStream.schema(spark.read.parquet(source).schema).option("maxFilesPerTrigger", files_per_trigger)
+    if not is_directory(spark, source):
+        # a single landed file: watch its folder for that file name only
+        source, name = source.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(source)
+
+
 def run_video_ingest(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1,
                      restarts: int = 1) -> DataFrame:
     """Consume every landed response file under ``source`` into the video
@@ -72,15 +82,9 @@ def run_video_ingest(spark: SparkSession, source: str, root: str, files_per_trig
     an available-now trigger, each start resuming from the checkpoint.
     Returns the video table."""
     target = f"{root}/videos"
-    schema = spark.read.parquet(source).schema
     ensure_table(spark, target, spark.createDataFrame([], TARGET_SCHEMA).schema, on_drift="fail")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if not is_directory(spark, source):
-        # a single landed file: watch its folder for that file name only
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        reader, source = reader.option("pathGlobFilter", name), folder
     for _ in range(restarts + 1):
-        stream = reader.parquet(source)
+        stream = landed_files(spark, source, files_per_trigger)
         query = (stream.writeStream
                  .foreachBatch(lambda df, batch_id: _process_batch(spark, df, batch_id, root))
                  .option("checkpointLocation", f"{root}/checkpoint")
