@@ -6,8 +6,8 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
-import unicodedata
-
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -171,47 +171,13 @@ def word_tokens(c) -> Column:
     return F.filter(F.split(normalize_words(c), r"\s+"), lambda t: t != "")
 
 
-# Unicode blocks whose compatibility decompositions (NFKD) are applied:
-# Latin, Greek, Cyrillic, general punctuation and spaces, super- and
-# subscripts, letterlike symbols and number forms, enclosed numbers,
-# ligatures and full-width forms.
-NFKD_BLOCKS = [(0x00A0, 0x0250), (0x0370, 0x0530), (0x1E00, 0x2070), (0x2070, 0x20A0), (0x2100, 0x2190),
-               (0x2460, 0x2500), (0xFB00, 0xFB07), (0xFF00, 0xFFEF)]
-
-
-def _nfkd_tables():
-    """Characters of :data:`NFKD_BLOCKS` whose NFKD form without combining
-    marks differs from them: one-to-one mappings (for ``translate``) and
-    one-to-many mappings (for ``replace``), built from the Unicode database."""
-    src, dst, multi = [], [], {}
-    for lo, hi in NFKD_BLOCKS:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            base = "".join(x for x in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(x))
-            if base == ch:
-                continue
-            if len(base) == 1:
-                src.append(ch)
-                dst.append(base)
-            else:
-                multi[ch] = base
-    return "".join(src), "".join(dst), multi
-
-
-_NFKD_SRC, _NFKD_DST, _NFKD_MULTI = _nfkd_tables()
-_NFKD_MULTI_CLASS = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in _NFKD_MULTI) + "]"
-
-
 def strip_accents(c) -> Column:
-    """Compatibility-decompose (NFKD) and drop combining marks, JVM-side:
-    one ``translate`` for one-to-one mappings; the rare one-to-many ones
-    (ligatures, fractions, enclosed numbers) only on rows holding them."""
-    out = F.translate(col_(c), _NFKD_SRC, _NFKD_DST)
-    expanded = out
-    for ch, base in _NFKD_MULTI.items():
-        expanded = F.replace(expanded, F.lit(ch), F.lit(base))
-    out = F.when(out.rlike(_NFKD_MULTI_CLASS), expanded).otherwise(out)
-    return F.regexp_replace(out, r"\p{M}+", "")
+    """Decompose every character (NFKD) and drop combining marks."""
+    @F.arrow_udf("string")
+    def decomposed(text: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(text, form="NFKD")
+
+    return F.regexp_replace(decomposed(col_(c)), r"\p{M}+", "")
 
 
 def slug(c) -> Column:

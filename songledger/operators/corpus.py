@@ -2,7 +2,7 @@
 
 Lexicons, word tags, genre keywords and genre prototype embeddings are input
 tables.  Documents are hash-partitioned by track once; tokens are exploded
-inside each partition and joined to the (size-checked, broadcast) lexicon,
+inside each partition and joined to the lexicon,
 so every later per-track aggregate or window reuses that partitioning and
 adds no shuffle.  Genre keyword and prototype tests are per-row array
 expressions over the small genre table, built into the plan.
@@ -16,12 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songledger.functions.text import word_tokens
-from songledger.operators.tables import broadcast_if_small
 
 # Genre table rows used as literals in the plan; the genre table is small and fixed.
 MAX_GENRES = 1_000
-# The lexicon is joined by broadcast only below this many rows.
-MAX_BROADCAST_LEXICON = 2_000_000
 
 NOUN_TAGS = ["NN", "NNS"]
 VERB_TAGS = ["VB", "VBD"]
@@ -46,9 +43,7 @@ def tokens(docs: DataFrame) -> DataFrame:
 
 def tagged_tokens(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Tokens with the lexicon's tag (``NN`` if absent), scores and stop flag."""
-    lex = broadcast_if_small(
-        lexicon.select(F.col("word").alias("token"), "tag", "polarity", "subjectivity", "valence", "stop"),
-        MAX_BROADCAST_LEXICON)
+    lex = lexicon.select(F.col("word").alias("token"), "tag", "polarity", "subjectivity", "valence", "stop")
     return (tokens(docs).join(lex, "token", "left")
             .withColumn("tag", F.coalesce("tag", F.lit(DEFAULT_TAG)))
             .withColumn("stop", F.coalesce("stop", F.lit(False))))

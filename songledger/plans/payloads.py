@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from songledger.functions.html import unescape_entities
 from songledger.operators import payloads as P
-from songledger.operators.tables import broadcast_if_small
 from songledger.session import run_folder, warehouse_table
 from songledger.sinks.files import (append_table, ensure_table, quarantine_errors, write_and_reload, write_report,
                                     write_result)
@@ -20,8 +19,6 @@ from songledger.sources.tables import read_table
 RESPONSES = "landed_responses"
 
 VIDEO_TABLE_COLUMNS = ["video_id", "video_url", "video_title", "published_at", "view_count"]
-# Chart tables small enough to broadcast against the income lines.
-MAX_BROADCAST_CHART = 5_000_000
 
 
 def _responses(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -151,7 +148,7 @@ def chart_works_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     matched ids are aggregated."""
     chart = works_chart(spark, sf_dir)
     stored = write_and_reload(chart, spark, "chart_works")
-    ids = broadcast_if_small(stored.select(F.col("work_id").alias("song_code")).distinct(), MAX_BROADCAST_CHART)
+    ids = stored.select(F.col("work_id").alias("song_code")).distinct()
     income = read_table(spark, sf_dir, "income_lines").select("song_code").where(F.col("song_code").isNotNull())
     found = income.join(ids, "song_code", "left_semi").distinct().withColumn("found", F.lit(True))
     out = (stored.join(found.withColumnRenamed("song_code", "work_id"), "work_id", "left")

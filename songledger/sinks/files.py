@@ -91,13 +91,13 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType, on_drift: s
     return True
 
 
-def append_table(df: DataFrame, path: str) -> int:
+def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
     """Append rows and return how many were loaded (counted by an
     observation of the write itself, not a second pass)."""
     from pyspark.sql import Observation
 
     obs = Observation("loaded")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(*partition_by).parquet(path)
     return int(obs.get["rows"])
 
 

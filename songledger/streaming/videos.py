@@ -52,7 +52,8 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
     batch.write.mode("overwrite").partitionBy("endpoint").parquet(f"{store}/batch_id={batch_id}")
     this = spark.read.parquet(f"{store}/batch_id={batch_id}")
     P.failed_video_responses(this).write.mode("overwrite").parquet(f"{errors}/batch_id={batch_id}")
-    stored = spark.read.parquet(store).drop("batch_id").dropDuplicates(["response_id"])
+    # A response stored twice changes nothing: the latest fetch of each key counts.
+    stored = spark.read.parquet(store).drop("batch_id")
     touched = touched_videos(this, stored)
     relevant = (stored.where(F.col("endpoint").isin("channel", "playlist_items"))
                 .unionByName(stored.where(F.col("endpoint") == "video")

@@ -45,3 +45,27 @@ def test_isrc_key(spark, raw, want):
                                       ("1e3", None)])
 def test_parse_amount(spark, raw, want):
     assert _one(spark, N.parse_amount, raw) == want
+
+
+def test_partial_scores_do_not_depend_on_block_size(monkeypatch):
+    import pyarrow as pa
+
+    from songledger.functions import similarity
+    left = pa.array(["abcd", "road home", "x" * 30, "", "name, other"])
+    right = pa.array(["zzabxcdzz" * 9, "the long road back home" * 4, "xy" * 40, "a", "another name" * 7])
+    expected = [similarity.partial_ratio(a, b) for a, b in zip(left.to_pylist(), right.to_pylist())]
+    for lanes in (1, 50, 1 << 15):
+        monkeypatch.setattr(similarity, "_LANES", lanes)
+        assert similarity.partials_arrow(left, right).tolist() == expected
+
+
+def test_letters_of_all_scripts_are_decomposed(spark):
+    from songledger.functions.text import slug
+    df = spark.createDataFrame([("ガ É",), (None,), ("ﬁn",)], "t string")
+    assert [r[0] for r in df.select(slug("t")).collect()] == ["カ e", None, "fin"]
+
+
+def test_long_identifiers_stay_in_typed_tables(spark):
+    from songledger.sources.feeds import cast_to_inferred
+    df = cast_to_inferred(spark.createDataFrame([("12345678901234567890",)], "id string"), {"id": "INTEGER"})
+    assert str(df.first()["id"]) == "12345678901234567890"
