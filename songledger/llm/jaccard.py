@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from songledger.llm.hashing import shingle_sets, slices
 from songledger.llm.storage import stored
+from songledger.operators.components import connected_components
 
 #: Similarity limit as a fraction: 100 * shared >= 75 * union.
 SHARE, WHOLE = 75, 100
@@ -220,29 +221,6 @@ def linked_pairs(sets: DataFrame) -> DataFrame:
     return region.where("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b")).unionByName(within)
 
 
-def components(links: DataFrame) -> DataFrame:
-    """The smallest id reachable from each linked id: (id, component).
-
-    Every round maps each id to its smallest neighbour and contracts the
-    links, which at least halves every component.
-    """
-    edges = stored(links.distinct(), "links")
-    labels = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = stored(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("to")), "step")
-        if labels is None:
-            labels = step.select(F.col("a").alias("id"), F.col("to").alias("component"))
-        else:
-            labels = labels.join(step, F.col("component") == F.col("a"), "left").select("id", F.coalesce("to", "component").alias("component"))
-        ends = edges.join(step, "a").select(F.col("to").alias("a"), "b")
-        ends = ends.join(step.select(F.col("a").alias("b"), F.col("to").alias("other")), "b").select("a", F.col("other").alias("b"))
-        edges = stored(ends.where("a != b").distinct(), "links")
-        labels = stored(labels, "labels")
-        if edges.isEmpty():
-            return labels
-
-
 def similar_components(docs: DataFrame, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every document: (id, n_shingles, component_id).
 
@@ -269,6 +247,6 @@ def similar_components(docs: DataFrame, words: int = 5, id_col: str = "doc_id",
                       .mapInArrow(_sets(words), "id long, print binary, n long, grams array<long>")
                       .join(wanted, "id").where("print = wanted").select("id", "n", "grams"), "sets")
     links = linked_pairs(distinct).unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
-    labels = components(links)
+    labels = connected_components(links)
     return (sizes.join(labels, "id", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
