@@ -5,7 +5,7 @@ are reported wherever they stand.  Weaker candidates are common in harmless
 text: a random-looking string, an access identifier cut short, a service
 address.  They are reported only where complementary parts of one credential
 stand in the same scope: an interval join of the parts of each text, done as
-one sweep over their sorted positions.
+one sweep over their sorted positions in either direction.
 """
 
 from __future__ import annotations
@@ -58,14 +58,16 @@ def linked_spans(text: str, strong: list[tuple[int, int, int]], scope: int) -> l
             free.append((s, kind, e))
     parts = sorted(strong + free)
     linked = [False] * len(parts)
-    latest: dict[int, tuple[int, int]] = {}  # role: (end, place) of the last part seen
-    for i, (s, kind, e) in enumerate(parts):
-        role = _ROLE[KINDS[kind]]
-        for other, (end, j) in latest.items():
-            if other != role and s - end <= scope:
-                linked[i] = linked[j] = True
-        if role not in latest or e >= latest[role][0]:
-            latest[role] = (e, i)
+    roles = [_ROLE[KINDS[kind]] for _, kind, _ in parts]
+    ends: dict[int, int] = {}  # role: furthest end of the parts before
+    for i, (s, _, e) in enumerate(parts):
+        linked[i] = any(other != roles[i] and s - end <= scope for other, end in ends.items())
+        ends[roles[i]] = max(e, ends.get(roles[i], e))
+    starts: dict[int, int] = {}  # role: nearest start of the parts after
+    for i in range(len(parts) - 1, -1, -1):
+        s, _, e = parts[i]
+        linked[i] |= any(other != roles[i] and start - e <= scope for other, start in starts.items())
+        starts[roles[i]] = s
     return [p for p, ok in zip(parts, linked) if ok and p[1] > 2]
 
 
