@@ -22,8 +22,8 @@ _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 # Candidates that mean something only together.
-_IDENTIFIER = re.compile(r"(?<![A-Za-z0-9])(?:AKIA|ASIA|client_id[=: ]{1,3})[A-Za-z0-9-]{4,}")
-_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,64}(?![A-Za-z0-9+/_-])")
+_IDENTIFIER = re.compile(r"""(?<![A-Za-z0-9])(?:AKIA|ASIA|client_id(?:[=: ]{1,3}|["']?\x20*[:=]\x20*["']?))[A-Za-z0-9-]{4,}""")
+_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}")
 _ENDPOINT = re.compile(r"(?:https?|wss?|jdbc:[a-z]+|[a-z]+db|redis|amqp)://[^\s\"'<>]{4,}")
 _SCHEME = "://"
 
