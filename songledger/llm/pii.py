@@ -38,7 +38,19 @@ _LATIN, _CYRILLIC = "bdfgklmnprstvzhjaeiou", "бдфгклмнпрствзхжа
 _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
 _CARD = r"(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}(?:[ -]?[0-9]{4}){2}(?![0-9])"
-_PHONE = r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])|\+[0-9]{8,15}(?![0-9])"
+# Telephone numbers of fixed form come first, since only they show where they
+# end: North American, then French ones.  Others are a + or 0 and 8 to 15
+# digits in groups of any size.  They end before a separator that another such
+# number follows, and aren't decimals, dates or parts of hexadecimal strings.
+_SPACE = r"[ \x{A0}\x{202F}]"
+_GAP = r"[ \x{A0}\x{202F}./-]"
+_ANY_GAP = rf"(?:{_GAP}?[()]{_GAP}?|{_GAP})?"
+_PHONE = "|".join((
+    r"\+1[ .-]?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
+    rf"(?:(?<![0-9A-Za-z])0|\+33{_GAP}?(?:\(0\){_GAP}?)?)[1-9](?:{_GAP}[0-9]{{2}}){{4}}(?![0-9])",
+    rf"(?:\+|(?<![0-9A-Za-z])(?<![0-9][.,:])(?![0-9]{{2}}[./-][0-9]{{2}}[./-](?:19|20)[0-9]{{2}}(?![0-9]))0(?=[0-9)]|{_SPACE}8[0-9]{{2}}))"
+    rf"(?:{_ANY_GAP}[0-9]){{8}}(?:(?!{_GAP}0(?:{_ANY_GAP}[0-9]){{8}}){_ANY_GAP}[0-9]){{0,7}}(?![0-9A-Fa-f])",
+    r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])"))
 _SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 _FORM = "|".join(FEMALE + MALE)
 # One word of a name, without a possessive 's, or initials.
