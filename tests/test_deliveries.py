@@ -80,6 +80,21 @@ def test_long_chain_is_one_component(spark):
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(301)}
 
 
+def test_chains_take_few_rounds(spark, monkeypatch):
+    from songledger.operators import components
+    written, store = [], components._stored
+
+    def counted(df):
+        written.append(df)
+        assert len(written) <= 60, "three tables a round: the links hardly shrink"
+        return store(df)
+
+    monkeypatch.setattr(components, "_stored", counted)
+    chains = [(i, i + 1) for i in range(1000)] + [(i + 1, i) for i in range(2000, 2400)] + [(5000, i) for i in range(4990, 5010)]
+    got = {tuple(r) for r in components.connected_components(spark.createDataFrame(chains, "a long, b long")).collect()}
+    assert got == {(i, 0) for i in range(1001)} | {(i, 2000) for i in range(2000, 2401)} | {(i, 4990) for i in range(4990, 5010)}
+
+
 LINES = "line_id long, song_code string, period string, units long, amount string"
 
 
