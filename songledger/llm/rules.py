@@ -4,9 +4,10 @@ A rule rejects documents whose measure exceeds a cutoff.  Documents labelled
 good show how many good ones each cutoff would lose.  A cutoff may be used
 only if an exact binomial test shows, in every length stratum for itself,
 that it loses at most its part of ``risk``, the share of good documents that
-all rules together may lose; the error level is divided by the number of
-tests.  The strictest such cutoff is taken, and a
-rule without any rejects nothing.
+all rules together may lose.  The cutoffs of a rule are tested from the loosest
+to the strictest up to the first failure, so the error level is divided by
+rules and strata only.  The strictest proven cutoff is taken, and a rule
+without any rejects nothing.
 """
 
 from __future__ import annotations
@@ -83,7 +84,9 @@ def safe_cutoffs(good: DataFrame, risk: float = 0.02, error: float = 0.05) -> Da
     """The strictest proven cutoff of each rule and stratum, from measured
     documents labelled good: one row per stratum, null where none is proven."""
     risk = risk / len(CUTOFFS)
-    tests = (len(STRATA) + 1) * sum(map(len, CUTOFFS.values()))
+    # A stricter cutoff never loses fewer documents, so the strictest one that
+    # passes is where tests in order from the loosest would end.
+    tests = (len(STRATA) + 1) * len(CUTOFFS)
     measures = _measures()
     lost = good.groupBy(_stratum().alias("stratum")).agg(F.count(F.lit(1)).alias("n"), *[
         F.array(*[F.struct(F.lit(c).alias("cutoff"), F.sum((measures[rule] > c).cast("long")).alias("lost")) for c in cutoffs]).alias(rule)
