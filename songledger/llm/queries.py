@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from songledger.llm import chat, decontamination, jaccard, lines, packing, pii, quality, rules, secrets, toxicity
+from songledger.llm import chat, decontamination, jaccard, likelihood, lines, packing, pii, quality, rules, secrets, toxicity
 from songledger.llm.labelled import held_out
 from songledger.operators.tables import with_computed
 from songledger.sources.tables import read_table
@@ -86,3 +86,10 @@ def replace_personal_data(spark: SparkSession, tables: str) -> DataFrame:
 def format_conversations(spark: SparkSession, tables: str) -> DataFrame:
     """All conversations with legal turns, rendered turn by turn."""
     return chat.format_chats(read_table(spark, tables, "conversations"))
+
+
+def score_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """Likelihood of every document under a hidden Markov model, fitted
+    without the fifth of the documents that ``held_out`` marks."""
+    docs, apart = read_table(spark, tables, "documents"), held_out(F.col("doc_id"), 5, 1)
+    return likelihood.text_likelihood(docs, ~apart).withColumn("held_out", apart)
