@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from songledger.llm import chat, decontamination, jaccard, likelihood, lines, packing, pii, quality, rules, secrets, toxicity
+from songledger.llm import chat, decontamination, jaccard, likelihood, lines, packing, pii, quality, rules, secrets, toxicity, whitening
 from songledger.llm.labelled import held_out
 from songledger.operators.tables import with_computed
 from songledger.sources.tables import read_table
@@ -93,3 +93,10 @@ def score_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     without the fifth of the documents that ``held_out`` marks."""
     docs, apart = read_table(spark, tables, "documents"), held_out(F.col("doc_id"), 5, 1)
     return likelihood.text_likelihood(docs, ~apart).withColumn("held_out", apart)
+
+
+def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding along the four leading principal components.  A
+    deviation beyond 64 bits is null."""
+    whitened = whitening.whiten(read_table(spark, tables, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
