@@ -13,74 +13,32 @@ from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from songledger.llm.eigen import leading_pairs
 from songledger.llm.storage import stored
+from songledger.llm.vectors import as_rows, pack, unpack, whole_numbers
 
 #: Components with less than this share of the variance are rounding noise.
 LEAST_SHARE = 1e-12
 
 
-def _whole(column: pa.Array, scale: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of the usable vectors of a list column, their lengths, and all
-    their entries as whole numbers."""
-    length = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
-    entries = np.floor(scale * column.flatten().cast(pa.float64()).fill_null(np.nan).to_numpy(zero_copy_only=False))
-    fits = np.abs(entries) < 2.0 ** 63
-    misfits = np.concatenate([[0], np.cumsum(~fits)])
-    ends = np.cumsum(length)
-    usable = (misfits[ends] == misfits[ends - length]) & column.is_valid().to_numpy(zero_copy_only=False)
-    return np.flatnonzero(usable), length[usable], entries[np.repeat(usable, length)].astype(np.int64)
-
-
-def _rows(length: np.ndarray, entries: np.ndarray, size: int) -> np.ndarray:
-    """Vectors as the rows of a matrix; shorter ones end in zeros."""
-    if (length == size).all():
-        return entries.reshape(-1, size)
-    rows = np.zeros((len(length), size), entries.dtype)
-    rows[np.arange(size) < length[:, None]] = entries
-    return rows
-
-
 def _pack(scale: int):
-    """Vectors as bytes: two a number if that holds the whole vector."""
     def run(batches):
         for batch in batches:
-            _, length, entries = _whole(batch.column(0), scale)
-            beyond = np.concatenate([[0], np.cumsum(entries != entries.astype(np.int16))])
-            ends = np.cumsum(length)
-            wide = beyond[ends] > beyond[ends - length]
-            for chosen, kind in ((~wide, np.int16), (wide, np.int64)):
-                if chosen.any():
-                    data = entries[np.repeat(chosen, length)].astype(kind)
-                    offsets = np.concatenate([[0], np.cumsum(length[chosen])]) * data.itemsize
-                    vectors = pa.Array.from_buffers(pa.binary(), int(chosen.sum()), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(vectors), kind is np.int64)), vectors], ["wide", "vector"])
+            for _, wide, vectors in pack(*whole_numbers(batch.column(0), scale)[1:]):
+                yield pa.RecordBatch.from_arrays([wide, vectors], ["wide", "vector"])
 
     return run
 
 
-def _unpack(batch: pa.RecordBatch, size: int) -> np.ndarray:
-    parts = [np.empty((0, size))]
-    for wide, kind in ((False, np.int16), (True, np.int64)):
-        vectors = batch.column(1).filter(pc.equal(batch.column(0), wide)).cast(pa.large_binary())
-        if len(vectors):
-            _, offsets, data = vectors.buffers()
-            ends = np.frombuffer(offsets, np.int64, len(vectors) + 1, vectors.offset * 8) // np.dtype(kind).itemsize
-            entries = np.frombuffer(data, kind, ends[-1]) if ends[-1] else np.empty(0, kind)
-            parts.append(_rows(np.diff(ends), entries[ends[0]:], size))
-    return np.concatenate(parts)
-
-
 def _sums(vectors: DataFrame, size: int, of) -> np.ndarray:
     """``of`` gives an array for a matrix of vectors; returns the sum of these
     arrays over all distinct vectors."""
     def run(batches):
         total = of(np.empty((0, size)))
         for batch in batches:
-            total = total + of(_unpack(batch, size))
+            total = total + of(unpack(batch.column(0), batch.column(1), size))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size, dtype=np.int32)), pa.array(total.ravel())], ["place", "value"])
 
     shape = of(np.empty((0, size))).shape
@@ -94,8 +52,8 @@ def _project(scale: int, size: int, sums: np.ndarray, mean: np.ndarray, turn: np
     def run(batches):
         k = turn.shape[1]
         for batch in batches:
-            places, length, entries = _whole(batch.column(1), scale)
-            rows = _rows(length, entries, size)
+            places, length, entries = whole_numbers(batch.column(1), scale)
+            rows = as_rows(length, entries, size)
             repeat = lambda values: pa.array(np.repeat(values, k))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(np.repeat(places, k))), pa.array(np.tile(np.arange(1, k + 1, dtype=np.int32), len(rows))),
