@@ -85,7 +85,9 @@ class Repair:
 
 
 def render(role: str, texts: list) -> str:
-    return f"<|{role}|>\n" + "\n".join(t or "" for t in texts) + "<|end|>\n"
+    """One turn between its markers.  A text can't forge them: its own ``<|``
+    gets another bar (to undo, take one from every ``<||``)."""
+    return f"<|{role}|>\n" + "\n".join((t or "").replace("<|", "<||") for t in texts) + "<|end|>\n"
 
 
 def _run(batches, schema: pa.Schema):

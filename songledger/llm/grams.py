@@ -23,7 +23,7 @@ def gram_hashes(words: Column, size: int) -> Column:
             .otherwise(F.array().cast("array<long>")))
 
 
-def gram_texts(words: Column, size: int) -> Column:
+def gram_texts(words: Column, size: Column) -> Column:
     """The same runs as distinct texts."""
     runs = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0))), lambda i: F.array_join(F.slice(words, i + 1, size), " "))
     return F.when(F.size(words) > 0, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))

@@ -11,6 +11,7 @@ one sweep over their sorted positions in either direction.
 from __future__ import annotations
 
 import bisect
+import itertools
 import re
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 # Candidates that mean something only together.
 _IDENTIFIER = re.compile(r"""(?<![A-Za-z0-9])(?:AKIA|ASIA|client_id(?:[=: ]{1,3}|["']?\x20*[:=]\x20*["']?))[A-Za-z0-9-]{4,}""")
 _KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}")
-_ENDPOINT = re.compile(r"(?:https?|wss?|jdbc:[a-z]+|[a-z]+db|redis|amqp)://[^\s\"'<>]{4,}")
+_ENDPOINT = re.compile(r"(?:https?|wss?|jdbc:[a-z]+|(?<![a-z])[a-z]+db|redis|amqp)://[^\s\"'<>]{4,}")
 _SCHEME = "://"
 
 #: Roles of the kinds in a credential: who (1), proof (2), where (4).
@@ -50,24 +51,34 @@ def linked_spans(text: str, strong: list[tuple[int, int, int]], scope: int) -> l
     if strong or _SCHEME in text or "client_id" in text or "AKIA" in text or "ASIA" in text:
         for kind, pattern in ((3, _IDENTIFIER), (4, _KEY), (5, _ENDPOINT)):
             weak += [(m.start(), kind, m.end()) for m in pattern.finditer(text)]
-    taken = [(s, e) for s, _, e in strong]
+    begun = [s for s, _, _ in strong]
+    reach = list(itertools.accumulate((e for _, _, e in strong), max))
     free = []
-    for s, kind, e in sorted(weak):
-        at = bisect.bisect_left(taken, (e, 0))
-        if at == 0 or taken[at - 1][1] <= s:  # base spans of one kind don't overlap
+    for s, kind, e in weak:
+        before = bisect.bisect_left(begun, e)
+        if before == 0 or reach[before - 1] <= s:
             free.append((s, kind, e))
     parts = sorted(strong + free)
-    linked = [False] * len(parts)
+    by_end = sorted(range(len(parts)), key=lambda i: parts[i][2])
     roles = [_ROLE[KINDS[kind]] for _, kind, _ in parts]
-    ends: dict[int, int] = {}  # role: furthest end of the parts before
-    for i, (s, _, e) in enumerate(parts):
+    linked = [False] * len(parts)
+    # Parts that overlap, such as an address and its own path, don't complete
+    # each other: only those that end before a part, or begin after it, count.
+    ends: dict[int, int] = {}  # role: last end before the part
+    at = 0
+    for i, (s, _, _) in enumerate(parts):
+        while parts[by_end[at]][2] <= s:
+            ends[roles[by_end[at]]] = parts[by_end[at]][2]
+            at += 1
         linked[i] = any(other != roles[i] and s - end <= scope for other, end in ends.items())
-        ends[roles[i]] = max(e, ends.get(roles[i], e))
-    starts: dict[int, int] = {}  # role: nearest start of the parts after
-    for i in range(len(parts) - 1, -1, -1):
-        s, _, e = parts[i]
+    starts: dict[int, int] = {}  # role: first start after the part
+    at = len(parts) - 1
+    for i in reversed(by_end):
+        e = parts[i][2]
+        while parts[at][0] >= e:
+            starts[roles[at]] = parts[at][0]
+            at -= 1
         linked[i] |= any(other != roles[i] and start - e <= scope for other, start in starts.items())
-        starts[roles[i]] = s
     return [p for p, ok in zip(parts, linked) if ok and p[1] > 2]
 
 
