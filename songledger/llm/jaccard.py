@@ -22,7 +22,8 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, functions as F
 
 from songledger.llm.hashing import shingle_sets, slices
 from songledger.llm.storage import stored
@@ -32,7 +33,9 @@ from songledger.operators.components import connected_components
 SHARE, WHOLE = 75, 100
 FLUSH_HASHES, FLUSH_DOCS = 2_000_000, 60_000
 BLOCK_HASHES = 2_000_000
-_MANY = 65_535
+#: Bytes of text whose hashes one range of the first filter should hold.
+RANGE_BYTES = 12_000_000
+_MANY = (1 << 32) - 1
 
 
 def _least(n):
@@ -42,8 +45,13 @@ def _least(n):
 
 def _exchange(words: int, ranges: int):
     """Map step of the first filter: the lower half of each document's
-    hashes, by equal ranges of the hash space."""
-    def flush(ids, sets):
+    hashes, by equal ranges of the hash space.  Documents are numbered, so
+    that a range needs their places in the batch only; all else about them
+    goes to one range per batch."""
+    names = ("ids", "sizes", "known", "prints", "hashes", "owners")
+    schema = pa.schema([("range", pa.int32()), ("first", pa.int64())] + [(c, pa.binary()) for c in names])
+
+    def flush(first, home, ids, sets):
         sizes = np.array([len(s) for s in sets], np.int64)
         prints = b"".join(hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets)
         lower = [s[: len(s) - _least(len(s)) + -(-len(s) // 4)] for s in sets]
@@ -52,24 +60,22 @@ def _exchange(words: int, ranges: int):
         order = np.argsort(hashes, kind="stable")
         hashes, owner = hashes[order], owner[order]
         same = hashes[1:] == hashes[:-1]
-        twice = np.append(same, False) | np.insert(same, 0, False)
+        twice = np.append(same, False) | np.insert(same, 0, False) if len(hashes) else same
         known = np.bincount(owner[twice], minlength=len(sets))
         owner = np.where(twice, _MANY, owner)
-        first = np.insert(~same, 0, True) if len(hashes) else same
-        hashes, owner = hashes[first], owner[first].astype(np.uint16)
+        new = np.insert(~same, 0, True) if len(hashes) else same
+        hashes, owner = hashes[new], owner[new].astype(np.uint32)
         ranged = (hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
         cuts = np.searchsorted(ranged, np.arange(ranges + 1, dtype=np.uint64))
-        ids = ids.tobytes()
-        yield {"range": [int(r) for r in range(ranges)], "ids": [ids] * ranges,
-               "sizes": [sizes.tobytes()] + [b""] * (ranges - 1), "known": [known.tobytes()] + [b""] * (ranges - 1),
-               "prints": [prints] + [b""] * (ranges - 1),
-               "hashes": [hashes[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts, cuts[1:])],
-               "owners": [owner[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]}
-
-    schema = pa.schema([("range", pa.int32())] + [(c, pa.binary()) for c in ("ids", "sizes", "known", "prints", "hashes", "owners")])
+        about = ids.tobytes(), sizes.tobytes(), known.tobytes(), prints
+        used = np.union1d(np.flatnonzero(np.diff(cuts)), [home]).tolist()
+        rows = [(r, first, *(about if r == home else (b"",) * 4), hashes[cuts[r]: cuts[r + 1]].astype(np.uint32).tobytes(),
+                 owner[cuts[r]: cuts[r + 1]].tobytes()) for r in used]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
     def run(batches):
-        ids, sets, held = [], [], 0
+        task = TaskContext.get().partitionId()
+        ids, sets, held, first, home = [], [], 0, task << 36, task * 7919
         for batch in batches:
             at = 0
             for piece in slices(batch.column(1)):
@@ -78,13 +84,12 @@ def _exchange(words: int, ranges: int):
                 at += len(piece)
                 sets += found
                 held += sum(map(len, found))
-                if held > FLUSH_HASHES or len(sets) > FLUSH_DOCS - 10_000:
-                    for rows in flush(np.concatenate(ids), sets):
-                        yield pa.RecordBatch.from_pydict(rows, schema=schema)
+                if held > FLUSH_HASHES or len(sets) > FLUSH_DOCS:
+                    yield flush(first, home % ranges, np.concatenate(ids), sets)
+                    first, home = first + len(sets), home + 1
                     ids, sets, held = [], [], 0
         if sets:
-            for rows in flush(np.concatenate(ids), sets):
-                yield pa.RecordBatch.from_pydict(rows, schema=schema)
+            yield flush(first, home % ranges, np.concatenate(ids), sets)
 
     return run
 
@@ -93,23 +98,19 @@ def _count(table: pa.Table) -> pa.Table:
     """Per document, how many of its hashes of one range occur elsewhere."""
     rows = table.to_pylist()
     hashes = [np.frombuffer(r["hashes"], np.uint32) for r in rows]
-    owners = [np.frombuffer(r["owners"], np.uint16) for r in rows]
     _, at, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
     shared = np.split(times[at] > 1, np.cumsum([len(h) for h in hashes])[:-1])
-    ids, sizes, counts, prints = [], [], [], []
-    for r, owner, hit in zip(rows, owners, shared):
-        own = np.frombuffer(r["ids"], np.int64)
-        count = np.bincount(owner[hit & (owner != _MANY)], minlength=len(own))
-        size = np.frombuffer(r["sizes"], np.int64)
-        if len(size):
-            count = count + np.frombuffer(r["known"], np.int64)
-        keep = np.arange(len(own)) if len(size) else np.flatnonzero(count)
-        ids.append(own[keep])
-        sizes.append(size if len(size) else np.zeros(len(keep), np.int64))
-        counts.append(count[keep])
-        prints += [r["prints"][i: i + 16] for i in range(0, 16 * len(size), 16)] if len(size) else [None] * len(keep)
-    return pa.table({"id": np.concatenate(ids), "n": np.concatenate(sizes), "shared": np.concatenate(counts),
-                     "print": pa.array(prints, pa.binary())})
+    found = []
+    for r, hit in zip(rows, shared):
+        owner = np.frombuffer(r["owners"], np.uint32)
+        places, count = np.unique(owner[hit & (owner != _MANY)], return_counts=True)
+        found.append(pa.table({"row": r["first"] + places.astype(np.int64), "shared": count}))
+        if r["ids"]:
+            ids, sizes, known = (np.frombuffer(r[c], np.int64) for c in ("ids", "sizes", "known"))
+            prints = [r["prints"][i: i + 16] for i in range(0, 16 * len(ids), 16)]
+            found.append(pa.table({"row": r["first"] + np.arange(len(ids)), "shared": known, "id": ids, "n": sizes, "print": pa.array(prints, pa.binary())}))
+    schema = pa.schema([("row", pa.int64()), ("shared", pa.int64()), ("id", pa.int64()), ("n", pa.int64()), ("print", pa.binary())])
+    return pa.concat_tables([schema.empty_table(), *found], promote_options="default")
 
 
 def _sets(words: int):
@@ -180,7 +181,7 @@ def linked_pairs(sets: DataFrame) -> DataFrame:
     others connect it already.
     """
     tokens = sets.select("id", "n", F.explode("grams").alias("gram"))
-    common = tokens.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("gram"))).where("holders > 1")
+    common = tokens.join(tokens.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"), "gram")
     # Rarest first; n-grams without a second holder come before all others,
     # and as no pair shares them, they are left out from here on.
     sets = stored(common.groupBy("id", "n").agg(F.array_sort(F.collect_set(F.struct("holders", "gram")))["gram"].alias("grams"))
@@ -232,12 +233,13 @@ def similar_components(docs: DataFrame, words: int = 5, id_col: str = "doc_id",
     are integers; of rows that repeat an id only one counts, the same in every
     run, and rows without an id are left out.
     """
-    ranges = max(64, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(F.col("id").isNotNull())
-    parts = texts.mapInArrow(_exchange(words, ranges), "range int, ids binary, sizes binary, known binary, prints binary, hashes binary, owners binary")
-    sizes = stored(parts.groupBy("range").applyInArrow(_count, "id long, n long, shared long, print binary")
-                   .groupBy("id").agg(F.max(F.struct("print", "n")).alias("set"), F.sum("shared").alias("shared"))
-                   .select("id", "set.*", "shared"), "sizes")
+    length = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(64, length // RANGE_BYTES)
+    parts = texts.mapInArrow(_exchange(words, ranges), "range int, first long, ids binary, sizes binary, known binary, prints binary, hashes binary, owners binary")
+    counts = (parts.groupBy("range").applyInArrow(_count, "row long, shared long, id long, n long, print binary")
+              .groupBy("row").agg(F.max("id").alias("id"), F.max("n").alias("n"), F.max("print").alias("print"), F.sum("shared").alias("shared")))
+    sizes = stored(counts.groupBy("id").agg(F.max(F.struct("print", "n", "shared")).alias("set")).select("id", "set.*"), "sizes")
     candidates = sizes.where("n > 0 and 16 * shared >= 3 * n").select("id", "print")
     # Equal sets are joined as one.
     first = candidates.groupBy("print").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))

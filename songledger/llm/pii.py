@@ -31,11 +31,15 @@ MALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Г-н")
 PARTICLES = ("van", "von", "vom", "zu", "zum", "zur", "de", "del", "della", "dem", "den", "der", "des", "di", "da", "do", "dos", "das", "du",
              "la", "las", "le", "les", "los", "el", "al", "bin", "ibn", "ten", "ter", "y")
 TITLES = ("Dr", "Prof", "Professor", "Doktor")
+#: Nobody has more names than this; what follows is a list of other things.
+MOST_NAMES = 15
 INITIALS = "".join(sorted({w[0] for w in FEMALE + MALE}))
 CONSONANTS, VOWELS = "bdfgklmnprstvzhj", "aeiouaeiouaeioua"
 _LATIN, _CYRILLIC = "bdfgklmnprstvzhjaeiou", "бдфгклмнпрствзхжаеиоу"
 
-_EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Repeated groups are possessive or bounded: the JVM matches any other by
+# recursion, and a long text would overflow its stack.
+_EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 _IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
 _CARD = r"(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}(?:[ -]?[0-9]{4}){2}(?![0-9])"
 # Telephone numbers of fixed form come first, since only they show where they
@@ -54,11 +58,11 @@ _PHONE = "|".join((
 _SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 _FORM = "|".join(FEMALE + MALE)
 # One word of a name, without a possessive 's, or initials.
-_WORD = rf"(?!(?:{_FORM})(?!\p{{L}}))(?:(?:[dl]['’]|[ae]l-)?\p{{Lu}}(?:(?:['’-](?!s(?!\p{{L}})))?[\p{{L}}\p{{M}}])++|(?:\p{{Lu}}\.-?)+)"
+_WORD = rf"(?!(?:{_FORM})(?!\p{{L}}))(?:(?:[dl]['’]|[ae]l-)?\p{{Lu}}(?:(?:['’-](?!s(?!\p{{L}})))?[\p{{L}}\p{{M}}])++|(?:\p{{Lu}}\.-?)++)"
 _PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,3}}"
 # An article right after the form of address leads to an office, not a name.
-_NAME = (rf"(?<!\p{{L}})(?=[{INITIALS}])(?:{_FORM})\.? (?:(?:{'|'.join(TITLES)})\.? )*(?!(?:l[aeo]s?|el) )"
-         rf"{_PARTICLES}{_WORD}(?: {_PARTICLES}{_WORD})*")
+_NAME = (rf"(?<!\p{{L}})(?=[{INITIALS}])(?:{_FORM})\.? (?:(?:{'|'.join(TITLES)})\.? ){{0,5}}(?!(?:l[aeo]s?|el) )"
+         rf"{_PARTICLES}{_WORD}(?: {_PARTICLES}{_WORD}){{0,{MOST_NAMES - 1}}}+")
 _KEPT = rf"^(?:{'|'.join(PARTICLES)}|(?:{'|'.join(TITLES)})\.?)$"
 PATTERN = "|".join(f"(?:{p})" for p in (_EMAIL, _IP, _CARD.replace("([ -]?)", "[ -]?"), _SSN, _PHONE, _NAME))
 

@@ -7,6 +7,7 @@ per document (or per piece or pair, where it says so).
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -78,9 +79,13 @@ def find_secrets(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def replace_personal_data(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document with surrogates for the personal data in its text."""
+    """Every document with surrogates for the personal data in its text.
+
+    The session's ``songledger.pii.secret`` gives equal surrogates in every
+    run; without it each run has a secret of its own, which is then lost.
+    """
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    return pii.replace_personal_data(docs, secret="songledger")
+    return pii.replace_personal_data(docs, secret=spark.conf.get("songledger.pii.secret", None) or token_hex(32))
 
 
 def format_conversations(spark: SparkSession, tables: str) -> DataFrame:
