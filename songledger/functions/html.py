@@ -7,6 +7,7 @@ library's HTML parser inside an Arrow-batched UDF, one page per call.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -38,8 +39,19 @@ class _Containers(HTMLParser):
         self.texts = [[] for _ in selectors]
         self.stack: list[list[bool]] = []  # per open tag: which selectors it opened
         self.depth = [0] * len(selectors)
+        self.node: list[str] = []  # the text node being read, which may come in pieces
+
+    def end_node(self, *_):
+        text = "".join(self.node).strip()
+        self.node = []
+        for texts, depth in zip(self.texts, self.depth):
+            if text and depth > 0:
+                texts.append(text)
+
+    handle_comment = handle_decl = handle_pi = unknown_decl = end_node
 
     def handle_starttag(self, tag, attrs):
+        self.end_node()
         if tag in VOID_TAGS:
             return
         opened = [False] * len(self.selectors)
@@ -52,6 +64,7 @@ class _Containers(HTMLParser):
         self.stack.append((tag, opened))
 
     def handle_endtag(self, tag):
+        self.end_node()
         # An end tag also ends what was left open inside its element.
         while any(tag == t for t, _ in self.stack):
             name, opened = self.stack.pop()
@@ -61,14 +74,13 @@ class _Containers(HTMLParser):
                 break
 
     def handle_data(self, data):
-        for i, d in enumerate(self.depth):
-            if d > 0:
-                self.texts[i].append(data)
+        self.node.append(data)
 
 
 def lyrics_text(html: str | None, selectors=None) -> str | None:
-    """Text of the first selector whose matched elements hold non-empty
-    text: their text nodes in document order joined by newlines."""
+    """Text of the first selector whose matched elements hold any: their text
+    nodes in document order without white space at the ends, one a line, and
+    without blank lines."""
     if not html:
         return None
     parser = _Containers(selectors or LYRICS_SELECTORS)
@@ -77,11 +89,8 @@ def lyrics_text(html: str | None, selectors=None) -> str | None:
         parser.close()
     except Exception:
         return None
-    for nodes in parser.texts:
-        text = "\n".join(nodes)
-        if text.strip():
-            return text
-    return None
+    parser.end_node()
+    return next((re.sub("\n+", "\n", "\n".join(nodes)) for nodes in parser.texts if nodes), None)
 
 
 @pandas_udf(StringType())

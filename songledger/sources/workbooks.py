@@ -138,7 +138,7 @@ def workbook_rows(files: DataFrame, name: str = "file_name", content: str = "con
             for file, data in zip(pdf[name], pdf[content]):
                 try:
                     rows = dict(sheet_rows(bytes(data)))
-                except (zipfile.BadZipFile, ElementTree.ParseError, KeyError, ValueError, AttributeError, TypeError, EOFError, zlib.error) as e:
+                except Exception as e:  # a damaged, encrypted or foreign file may fail at any point
                     yield pd.DataFrame({"source_file": [file], "row_number": [None], "cells": [None], "error": [repr(e)]})
                     continue
                 header = {i: header_key(text) for i, text in rows.get(1, {}).items()}
