@@ -62,12 +62,15 @@ def join_distinct(names: Column, sep: str = ", ") -> Column:
 
 # --- videos ------------------------------------------------------------------------------
 
-def channels(responses: DataFrame) -> DataFrame:
-    parsed = endpoint(responses, "channel").select(
+def channel_responses(responses: DataFrame) -> DataFrame:
+    """Every valid fetch of a channel: channel_id, fetched_at, response_id, c."""
+    return endpoint(responses, "channel").select(
         F.col("request_key").alias("channel_id"), "fetched_at", "response_id",
-        F.get(F.from_json("body", CHANNEL_SCHEMA)["items"], 0).alias("c"))
-    valid = parsed.where(F.col("c").isNotNull())
-    latest = latest_per_key(valid, ["channel_id"])
+        F.get(F.from_json("body", CHANNEL_SCHEMA)["items"], 0).alias("c")).where(F.col("c").isNotNull())
+
+
+def channels(responses: DataFrame) -> DataFrame:
+    latest = latest_per_key(channel_responses(responses), ["channel_id"])
     c = F.col("c")
     return latest.select(
         "channel_id", blank_non_ascii(c["snippet"]["title"]).alias("channel_name"),
@@ -78,19 +81,28 @@ def channels(responses: DataFrame) -> DataFrame:
         c["contentDetails"]["relatedPlaylists"]["uploads"].alias("playlist_id"))
 
 
-def playlist_videos(responses: DataFrame) -> DataFrame:
+def listed_videos(responses: DataFrame) -> DataFrame:
+    """(playlist_id, video_id) of every entry of the playlist pages."""
     items = F.from_json("body", PLAYLIST_SCHEMA)["items"]
     return (endpoint(responses, "playlist_items")
             .select(F.col("request_key").alias("playlist_id"), F.explode_outer(items).alias("i"))
             .select("playlist_id", F.col("i.snippet.resourceId.videoId").alias("video_id"))
-            .where(F.col("video_id").isNotNull()).distinct())
+            .where(F.col("video_id").isNotNull()))
 
 
-def video_details(responses: DataFrame) -> DataFrame:
-    parsed = endpoint(responses, "video").select(
+def video_responses(responses: DataFrame) -> DataFrame:
+    """Every valid fetch of a video: video_id, fetched_at, response_id, v."""
+    return endpoint(responses, "video").select(
         F.col("request_key").alias("video_id"), "fetched_at", "response_id",
-        F.get(F.from_json("body", VIDEO_SCHEMA)["items"], 0).alias("v"))
-    return latest_per_key(parsed.where(F.col("v").isNotNull()), ["video_id"])
+        F.get(F.from_json("body", VIDEO_SCHEMA)["items"], 0).alias("v")).where(F.col("v").isNotNull())
+
+
+def published_at(video: Column) -> Column:
+    return F.try_to_timestamp(video["snippet"]["publishedAt"])
+
+
+def video_url(video_id: Column, watch_page: str = WATCH_PAGE) -> Column:
+    return F.concat(F.lit(watch_page), video_id)
 
 
 def flatten_videos(responses: DataFrame, watch_page: str = WATCH_PAGE) -> DataFrame:
@@ -101,13 +113,13 @@ def flatten_videos(responses: DataFrame, watch_page: str = WATCH_PAGE) -> DataFr
     def count(field):
         return F.coalesce(whole_count(v["statistics"][field]), F.lit(0)).cast("bigint")
 
-    joined = (channels(responses).join(playlist_videos(responses), "playlist_id")
-              .join(video_details(responses), "video_id"))
+    joined = (channels(responses).join(listed_videos(responses).distinct(), "playlist_id")
+              .join(latest_per_key(video_responses(responses), ["video_id"]), "video_id"))
     return joined.select(
         "video_id", "channel_name", "country", "total_views", "subscribers", "total_videos",
         blank_non_ascii(v["snippet"]["title"]).alias("video_title"),
-        F.try_to_timestamp(v["snippet"]["publishedAt"]).alias("published_at"),
-        F.concat(F.lit(watch_page), F.col("video_id")).alias("video_url"),
+        published_at(v).alias("published_at"),
+        video_url(F.col("video_id"), watch_page).alias("video_url"),
         count("viewCount").alias("view_count"), count("likeCount").alias("like_count"),
         count("dislikeCount").alias("dislike_count"), count("commentCount").alias("comment_count"),
         format_iso_duration(F.coalesce(v["contentDetails"]["duration"], F.lit("PT0S"))).alias("duration"),

@@ -52,19 +52,20 @@ def read_result(spark: SparkSession, path: str, fmt: str = "parquet", schema: St
     return out
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system, as the JVM's objects."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
@@ -101,15 +102,6 @@ def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -
     return int(obs.get["rows"])
 
 
-def replace_table(df: DataFrame, path: str) -> int:
-    """Full refresh of a table; returns rows written."""
-    from pyspark.sql import Observation
-
-    obs = Observation("replaced")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
-
-
 ERROR_SCHEMA = "error_time timestamp, endpoint string, message string, response string"
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songledger.functions.numbers import parse_amount
-from songledger.sinks.files import replace_table
+from songledger.sinks.versions import read_current, replace_table
 from songledger.streaming.videos import landed_files
 
 PART_SCHEMA = "song_code string, period string, lines long, units long, amount double, batch_id long"
@@ -40,4 +40,4 @@ def run_income_totals(spark: SparkSession, source: str, root: str, null_codes: l
     (fresh.writeStream.foreachBatch(add).option("checkpointLocation", f"{root}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
     replace_table(_sums(spark.read.schema(PART_SCHEMA).parquet(f"{root}/parts")), f"{root}/totals")
-    return spark.read.parquet(f"{root}/totals")
+    return read_current(spark, f"{root}/totals")

@@ -1,5 +1,6 @@
 """Payload flattening checked against plain-Python readings of the bodies."""
 
+import datetime
 import html
 import json
 import os
@@ -273,16 +274,16 @@ def test_stream_replays_a_failed_batch_without_duplicates(spark, sf001, tmp_path
     responses = spark.read.parquet(os.path.join(sf001, "landed_responses.parquet"))
     landing = str(tmp_path / "landing")
     responses.repartitionByRange(6, "response_id").sortWithinPartitions("response_id").write.parquet(landing)
-    original = V._process_batch
+    original = V._write_changes
     failed = []
 
-    def crash_after_append(session, batch, batch_id, root):
-        original(session, batch, batch_id, root)
+    def crash_after_append(changes, batch_id, target):
+        original(changes, batch_id, target)
         if batch_id == 3 and not failed:
             failed.append(batch_id)
             raise RuntimeError("made-up failure after the append, before the batch is committed")
 
-    monkeypatch.setattr(V, "_process_batch", crash_after_append)
+    monkeypatch.setattr(V, "_write_changes", crash_after_append)
     root = str(tmp_path / "ingest")
     with pytest.raises(Exception):
         V.run_video_ingest(spark, landing, root, files_per_trigger=1, restarts=0)
@@ -294,6 +295,27 @@ def test_stream_replays_a_failed_batch_without_duplicates(spark, sf001, tmp_path
     assert_same_rows(streamed, batch.collect())
 
 
+def test_stream_follows_a_channel_to_its_new_playlist(spark, tmp_path):
+    from songledger.streaming.videos import run_video_ingest
+    # Made-up responses; each list arrives by itself.
+    channel = lambda i, uploads, day: (i, "channel", "c1", day, f'{{"items": [{{"contentDetails": {{"relatedPlaylists": {{"uploads": "{uploads}"}}}}}}]}}')
+    page = lambda i, playlist, *videos: (i, "playlist_items", playlist, 1, '{"items": [%s]}' % ", ".join(
+        f'{{"snippet": {{"resourceId": {{"videoId": "{v}"}}}}}}' for v in videos))
+    video = lambda i, name, year: (i, "video", name, 1, f'{{"items": [{{"snippet": {{"publishedAt": "{year}-01-01T00:00:00Z"}}}}]}}')
+    arrivals = [[video(1, "a", 2020), channel(2, "p1", 5)], [page(3, "p1", "a", "b"), page(4, "p2", "b", "c")], [video(5, "b", 2021), video(6, "c", 2022)],
+                [channel(7, "p2", 9), video(8, "b", 2023)], [channel(9, "p1", 7)]]
+    seen, rows = [], []
+    for n, arrival in enumerate(arrivals):
+        rows += [(i, e, k, 1, 200, datetime.datetime(2025, 1, day), body) for i, e, k, day, body in arrival]
+        batch = spark.createDataFrame(rows[-len(arrival):], "response_id long, endpoint string, request_key string, page int, status int, fetched_at timestamp, body string")
+        batch.coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        table = run_video_ingest(spark, str(tmp_path / "landing"), str(tmp_path / "ingest"), restarts=0)
+        seen.append({r.video_id: r.published_at.year for r in table.collect()})
+        assert set(seen[-1]) == {r.video_id for r in P.flatten_videos(spark.read.parquet(str(tmp_path / "landing"))).collect()}
+    # A late response of the channel changes nothing, nor does a later one of a video.
+    assert seen == [{}, {"a": 2020}, {"a": 2020, "b": 2021}, {"b": 2021, "c": 2022}, {"b": 2021, "c": 2022}]
+
+
 @pytest.mark.parametrize("job,sql", [(PL.lookup_artist_genres, PL.LOOKUP_ARTIST_GENRES_SQL),
                                      (PL.flatten_content_pages, PL.FLATTEN_CONTENT_PAGES_SQL)])
 @pytest.mark.parametrize("base", ["sf0001", "sf001", "odd"])
