@@ -7,9 +7,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, IDF, Normalizer, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF, IDF, Normalizer, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from songledger.functions.html import lyrics_from_page
 from songledger.functions.text import slug, word_tokens
 from songledger.operators import corpus
 from songledger.operators.tables import with_computed
+from songledger.operators.terms import informative_terms, leading_terms
 from songledger.session import run_folder
 from songledger.sinks.files import write_and_reload, write_result
 from songledger.sources.tables import read_table
@@ -149,51 +149,46 @@ def linguistic_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return corpus.linguistic_features(docs, lex, corpus.polarity(docs, lex).select("track_id", "polarity"))
 
 
-ALL_WORDS = 2**31 - 1
 CLUSTERS = 3
 TOP_TERMS = 5
 MOOD_LIMIT = 0.5
+#: Width of the vectors that are clustered; terms share their places by hash.
+THEME_FEATURES = 1 << 15
 
 
 def cluster_themes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Three k-means clusters of the TF-IDF weights of all terms.
+    """Three k-means clusters of TF-IDF weights.
 
     Each cluster is named after the longest of its five terms with the
     highest mean TF-IDF; a track whose polarity is beyond +-0.5 gets the
-    prefix 'Positive' or 'Intense'.  Only the per-cluster mean vectors
-    (clusters x vocabulary) reach the driver.
+    prefix 'Positive' or 'Intense'.  Only the cluster centres reach the
+    driver, whose width doesn't depend on the vocabulary.
     """
     docs = _docs(spark, sf_dir)
     text = docs.where(corpus.has_text("lyrics")).select("track_id", word_tokens("lyrics").alias("words"))
     pipeline = Pipeline(stages=[
         StopWordsRemover(inputCol="words", outputCol="terms"),
-        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=ALL_WORDS),
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=THEME_FEATURES),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="unit"),
         KMeans(featuresCol="unit", predictionCol="cluster", k=CLUSTERS, seed=42),
     ])
-    model = pipeline.fit(text)
-    vocab = model.stages[1].vocabulary
-    assigned = model.transform(text).select("track_id", "cluster", "tfidf")
-    means = assigned.groupBy("cluster").agg(Summarizer.mean(F.col("tfidf")).alias("m")).collect()
-    names = []
-    for r in means:
-        weights = r["m"].toArray()
-        top = sorted(range(len(weights)), key=lambda i: (-weights[i], i))[:TOP_TERMS]
-        terms = [vocab[i] for i in top if weights[i] > 0]
-        name = max(terms, key=len) if terms else "Unclassified"
-        names.append((int(r["cluster"]), terms, name.title()))
-    named = spark.createDataFrame(names, "cluster int, top_terms array<string>, name string")
+    assigned = pipeline.fit(text).transform(text).select("track_id", "cluster", "terms")
+    longest = F.array_max(F.transform("top_terms", lambda t, i: F.struct(F.length(t).alias("n"), (-i).alias("i"), t.alias("t"))))["t"]
+    named = leading_terms(assigned, TOP_TERMS).select("cluster", "top_terms", F.initcap(longest).alias("name"))
     pol = corpus.polarity(docs, _lexicon(spark, sf_dir)).select("track_id", "polarity")
     p = F.col("polarity")
     prefix = F.when(p > MOOD_LIMIT, "Positive ").when(p < -MOOD_LIMIT, "Intense ").otherwise("")
-    return (assigned.select("track_id", F.col("cluster").cast("int").alias("cluster"))
-            .join(F.broadcast(named), "cluster").join(pol, "track_id", "left")
-            .select("track_id", "cluster", "top_terms", F.concat(prefix, F.col("name")).alias("theme")))
+    # One row per cluster.
+    return (assigned.select("track_id", "cluster").join(F.broadcast(named), "cluster", "left").join(pol, "track_id", "left")
+            .select("track_id", "cluster", F.coalesce("top_terms", F.array().cast("array<string>")).alias("top_terms"),
+                    F.concat(prefix, F.coalesce("name", F.lit("Unclassified"))).alias("theme")))
 
 
 MODEL_VOCABULARY = 5_000
 MODEL_TOKENS = 200
+#: Terms of the model that reads whole texts: it has one weight per genre and term.
+MODEL_TERMS = 20_000
 HOLDOUT_BUCKETS = 5
 
 
@@ -203,14 +198,15 @@ def _model_words(docs: DataFrame, tokens: int | None) -> DataFrame:
 
 
 def genre_predictions(spark: SparkSession, labelled: DataFrame, scored: DataFrame, top: int = 3,
-                      vocabulary: int = ALL_WORDS, tokens: int | None = None):
+                      vocabulary: int | None = None, tokens: int | None = None):
     """Fit the genre model on ``labelled`` (track_id, lyrics, genre) and
     return the top predictions for ``scored`` (track_id, lyrics), the model
     and the held-out accuracy.
 
     Features are the IDF-weighted counts of the ``vocabulary`` most frequent
     words of the training texts among a track's first ``tokens`` tokens; by
-    default of all words in the whole text.  A fifth of the labelled tracks, chosen by a hash
+    default of the ``MODEL_TERMS`` words that tell most about the genre, in the
+    whole text.  A fifth of the labelled tracks, chosen by a hash
     of the track id, is held out; the hash keeps the split the same whatever
     the partitioning.
     """
@@ -219,8 +215,10 @@ def genre_predictions(spark: SparkSession, labelled: DataFrame, scored: DataFram
     rows = _model_words(rows, tokens)
     holdout = F.pmod(F.xxhash64("track_id"), F.lit(HOLDOUT_BUCKETS)) == 0
     train, test = rows.where(~holdout), rows.where(holdout)
-    counts = CountVectorizer(inputCol="all_words", outputCol="tf", vocabSize=vocabulary).fit(train)
-    counts.setInputCol("words")
+    if vocabulary:
+        counts = CountVectorizer(inputCol="all_words", outputCol="tf", vocabSize=vocabulary).fit(train).setInputCol("words")
+    else:
+        counts = CountVectorizerModel.from_vocabulary(informative_terms(train, MODEL_TERMS), "words", "tf")
     index = StringIndexer(inputCol="label_text", outputCol="label").fit(train)
     pipeline = Pipeline(stages=[
         counts,

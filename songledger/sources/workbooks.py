@@ -16,7 +16,6 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-import zlib
 from xml.etree import ElementTree
 
 import pandas as pd

@@ -185,6 +185,9 @@ def test_extract_lyrics_picks_best_rank(spark):
     assert lyrics_text(page) == "a\nb\nx\nc"
     assert lyrics_text('<div class="lyrics song">  </div><div class="Lyrics__Container">z</div>') == "z"
     assert lyrics_text("<p>nothing</p>") is None
+    spread = '<div class="lyrics">\n  First line <br>\n\n<b> </b>Second line\n</div>'
+    assert lyrics_text(spread) == "First line\nSecond line"
+    assert lyrics_text('<div class="lyrics">I <3 you &amp; me\n\nalways<!-- ad -->now</div>after') == "I <3 you & me\nalways\nnow"
 
 
 def test_slug_matches_unicode_nfkd(spark):
