@@ -4,7 +4,7 @@ sentiment, keyword and embedding genres, themes, clusters and a genre model.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF, IDF, Normalizer, StopWordsRemover, StringIndexer
@@ -226,7 +226,11 @@ def genre_predictions(spark: SparkSession, labelled: DataFrame, scored: DataFram
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
                            family="multinomial"),
     ])
-    model = pipeline.fit(index.transform(train))
+    # A fitted model keeps its training summary, which holds the session.  Tasks
+    # can't take that along once the session observes writes; a stored model has none.
+    path = f"{run_folder(spark, 'genre_model')}/model"
+    pipeline.fit(index.transform(train)).write().save(path)
+    model = PipelineModel.load(path)
     names = F.array(*[F.lit(x) for x in index.labelsArray[0]])
     right = F.get(names, F.col("prediction").cast("int")) == F.col("label_text")
     acc_row = model.transform(test).agg(F.avg(right.cast("double")).alias("a")).first()
