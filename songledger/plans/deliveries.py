@@ -1,7 +1,7 @@
 """Jobs over files as clients and services deliver them.
 
-Delivered files are kept whole in a table: headed tab-separated files as text
-and registration workbooks as bytes.
+Delivered files are kept whole in a table: headed tab-separated files as text,
+catalog exports and registration workbooks as bytes.
 """
 
 from __future__ import annotations
@@ -11,11 +11,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songledger.operators.history import extend_history
 from songledger.operators.validation import registration_warnings
 from songledger.plans.registrations import conform_sheet
 from songledger.session import run_folder, warehouse_table
 from songledger.sinks.files import write_and_reload, write_result
-from songledger.sources.contents import tab_separated
+from songledger.sinks.versions import read_current, replace_table
+from songledger.sources.contents import separated
 from songledger.sources.tables import read_table
 from songledger.sources.workbooks import workbook_rows
 
@@ -39,7 +41,7 @@ def load_delivered_tables(spark: SparkSession, tables: str) -> DataFrame:
     """
     files = read_table(spark, tables, "feed_files").where(F.col("path").endswith(".tsv"))
     named = files.select("path", F.regexp_extract("path", r"([^/]*)\.tsv$", 1).alias("table_name"), "content")
-    parsed = write_and_reload(tab_separated(named), spark, "load_delivered_tables")
+    parsed = write_and_reload(separated(named), spark, "load_delivered_tables")
     write_result(parsed.where("left_out > 0").select("path", "left_out"), f"{run_folder(spark, 'load_delivered_tables')}/left_out")
 
     target, load_id = warehouse_table(spark, "delivered", tables), uuid.uuid4().hex
@@ -65,7 +67,7 @@ def conform_usage_files(spark: SparkSession, tables: str) -> DataFrame:
     report names it with its missing columns.
     """
     files = read_table(spark, tables, "feed_files").where(F.col("path").rlike(r"(?:^|/)usage[^/]*\.tsv$"))
-    parsed = tab_separated(files.select("path", "content"))
+    parsed = separated(files.select("path", "content"))
     place = {column: F.coalesce(*[F.nullif(F.array_position("headings", name), F.lit(0)) for name in names])
              for column, names in USAGE_HEADINGS.items()}
     placed = write_and_reload(parsed.withColumns({f"_{column}": at.cast("int") for column, at in place.items()}), spark, "conform_usage_files")
@@ -89,3 +91,36 @@ def workbook_warnings(spark: SparkSession, tables: str) -> DataFrame:
     sheets = conform_sheet(cells.where("error is null")).withColumn("_row", F.struct("source_file", "row_number", "cwr_index"))
     warned = registration_warnings(sheets, read_table(spark, tables, "recording_registry"), key="_row")
     return write_and_reload(warned.select("_row.*", "warnings"), spark, "workbook_warnings")
+
+
+#: Headings of a catalog export, by column of the history.
+EXPORT_HEADINGS = {"work_code": "Code", "title": "Title", "composers": "Composer", "publishers": "Publishers", "main_artist": "Main Artist"}
+
+
+def catalog_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of every work in the dated catalog exports, with the dates
+    from which and until which it was valid.
+
+    The history of all older exports is written first and then brought up to
+    date with the newest, as each later delivery is.  Files with records left
+    out are listed in the run's ``left_out`` report.
+    """
+    files = read_table(spark, tables, "catalog_exports").select("file_name", "exported_on", F.decode("content", "ISO-8859-1").alias("content"))
+    parsed = write_and_reload(separated(files, ","), spark, "catalog_exports")
+    write_result(parsed.where("left_out > 0").select("file_name", "left_out"), f"{run_folder(spark, 'catalog_history')}/left_out")
+
+    values = [c for c in EXPORT_HEADINGS if c != "work_code"]
+    value = lambda heading: F.get("_fields", F.nullif(F.array_position("headings", F.lit(heading)), F.lit(0)).cast("int") - 1)
+    records = (parsed.select("file_name", "exported_on", "headings", F.posexplode("records").alias("_at", "_fields"))
+               .select("exported_on", "file_name", "_at", *[value(heading).alias(c) for c, heading in EXPORT_HEADINGS.items()])
+               .where("work_code is not null"))
+    # The first record of an export counts.
+    first = (records.groupBy("work_code", "exported_on").agg(F.min_by(F.struct(*values), F.struct("file_name", "_at")).alias("v"))
+             .select("work_code", "exported_on", "v.*"))
+    dates = sorted(r.exported_on for r in files.select("exported_on").distinct().collect())  # one per export
+    target = warehouse_table(spark, "catalog_history", tables)
+    known, history = [], None
+    for added in filter(None, (dates[:-1], dates[-1:])):
+        replace_table(extend_history(history, known, first.where(F.col("exported_on").isin(added)), added, "work_code", values), target)
+        known, history = known + added, read_current(spark, target)
+    return history
