@@ -4,22 +4,23 @@ Lexicons, word tags, genre keywords and genre prototype embeddings are input
 tables.  Documents are hash-partitioned by track once; tokens are exploded
 inside each partition and joined to the lexicon,
 so every later per-track aggregate or window reuses that partitioning and
-adds no shuffle.  Genre keyword and prototype tests are per-row array
-expressions over the small genre table, built into the plan.
+adds no shuffle.  Every task holds the genre reference table, and searches
+all keywords or compares all prototypes of it at once.
 """
 
 from __future__ import annotations
 
-import math
+from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songledger.functions.text import word_tokens
 
-# Genre table rows used as literals in the plan; the genre table is small and fixed.
-MAX_GENRES = 1_000
-
 NOUN_TAGS = ["NN", "NNS"]
 VERB_TAGS = ["VB", "VBD"]
 ADJ_TAGS = ["JJ"]
@@ -91,27 +92,49 @@ def sentiment_label(p: Column) -> Column:
 # --- genres ---------------------------------------------------------------------------
 
 def genre_rows(genres: DataFrame) -> list:
-    """The genre rows in table order (a small, fixed table)."""
+    """The rows of the genre reference table in table order."""
     ordered = genres.withColumn("_order", F.monotonically_increasing_id())
-    n = ordered.count()
-    if n > MAX_GENRES:
-        raise ValueError(f"genre table has {n} rows; at most {MAX_GENRES} are supported")
     return [r.asDict() for r in ordered.orderBy("_order").collect()]
 
 
+HITS = "array<struct<genre:string,hits:int,min_hits:int>>"
+
+
 def keyword_hits(lyrics: Column, rows: list) -> Column:
-    """Array of (genre, hits) for genres with hits >= min_hits, in table
-    order; hits counts distinct keywords found as substrings."""
-    text = F.lower(lyrics)
-    items = []
-    for g in rows:
-        kws = sorted(set(g["keywords"] or []))
-        hits = sum((F.when(F.locate(k, text) > 0, 1).otherwise(0) for k in kws), F.lit(0)) if kws else F.lit(0)
-        items.append(F.struct(F.lit(g["genre"]).alias("genre"), hits.cast("int").alias("hits"),
-                              F.lit(g["min_hits"]).alias("min_hits")))
-    kept = F.filter(F.array(*items), lambda x: x["hits"] >= x["min_hits"])
-    empty = F.array().cast("array<struct<genre:string,hits:int,min_hits:int>>")
-    return F.when(has_text(lyrics), kept).otherwise(empty)
+    """Array of (genre, hits, min_hits) for genres with hits >= min_hits, in
+    table order; hits counts distinct keywords found as substrings.
+
+    One pass over a text finds the keywords of all genres (Aho-Corasick), so
+    the number of genres hardly matters.
+    """
+    owners: dict[str, list[int]] = {}
+    for i, g in enumerate(rows):
+        for keyword in set(g["keywords"] or []) - {None}:
+            owners.setdefault(keyword, []).append(i)
+    least = [g["min_hits"] for g in rows]
+    always = Counter(owners.pop("", []))  # every text holds the empty keyword
+    undemanding = {i for i, n in enumerate(least) if n is not None and n <= 0}
+
+    @F.arrow_udf(HITS)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        import ahocorasick
+
+        words = ahocorasick.Automaton()
+        for keyword in owners:
+            words.add_word(keyword, keyword)
+        if owners:
+            words.make_automaton()
+        for texts in batches:
+            found = []
+            for text in texts.to_pylist():
+                hits = Counter(always)
+                for keyword in {k for _, k in words.iter(text)} if owners and text else ():
+                    hits.update(owners[keyword])
+                found.append([{"genre": rows[i]["genre"], "hits": hits[i], "min_hits": least[i]}
+                              for i in sorted(hits.keys() | undemanding) if least[i] is not None and hits[i] >= least[i]])
+            yield pa.array(found, pa.list_(pa.struct([("genre", pa.string()), ("hits", pa.int32()), ("min_hits", pa.int32())])))
+
+    return F.when(has_text(lyrics), search(F.lower(lyrics))).otherwise(F.array().cast(HITS))
 
 
 def rank_weight_array(labels: Column, floor: float = 10.0) -> Column:
@@ -125,25 +148,43 @@ def rank_weight_array(labels: Column, floor: float = 10.0) -> Column:
     return F.transform(raw, lambda w, i: F.when(i == 0, F.round(F.lit(100.0) - rest, 2)).otherwise(w))
 
 
-def cosine(a: Column, proto: list[float]) -> Column:
-    norm_p = math.sqrt(sum(x * x for x in proto))
-    dot = sum((F.get(a, i).cast("double") * F.lit(float(x)) for i, x in enumerate(proto)), F.lit(0.0))
-    norm_a = F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    return F.when((norm_a > 0) & F.lit(norm_p > 0), dot / (norm_a * F.lit(norm_p)))
+#: Similarities computed at a time.
+SIMILARITIES = 4_000_000
 
 
 def prototype_ranking(embedding: Column, rows: list, k: int = 3) -> Column:
     """Top ``k`` genres by mean cosine of the embedding to each genre's
     prototypes (genres without prototypes skipped), ties by genre name: an
-    array of (neg, genre, similarity) structs, best first."""
-    sims = []
-    for g in rows:
-        protos = g["prototypes"] or []
-        if not protos:
-            continue
-        mean = sum((cosine(embedding, list(p)) for p in protos), F.lit(0.0)) / F.lit(float(len(protos)))
-        sims.append(F.struct((-mean).alias("neg"), F.lit(g["genre"]).alias("genre"), mean.alias("similarity")))
-    return F.slice(F.sort_array(F.array(*sims)), 1, k)
+    array of (genre, similarity) structs, best first.
+
+    The mean cosine is the product with one vector per genre, the mean of its
+    prototypes' directions, so all genres together are one matrix.  A vector
+    of zeros is similar to nothing (0); a null embedding or one of another
+    length gives null.
+    """
+    unit = lambda x: x / np.where(size := np.linalg.norm(x, axis=-1, keepdims=True), size, 1)
+    known = sorted((g for g in rows if g["prototypes"]), key=lambda g: g["genre"])
+    names = np.array([g["genre"] for g in known], object)
+    directions = np.array([unit(np.array(g["prototypes"], float)).mean(axis=0) for g in known]).reshape(len(known), -1)
+    size = directions.shape[1] if known else 0
+
+    @F.arrow_udf("array<struct<genre:string,similarity:double>>")
+    def rank(vectors: pa.Array) -> pa.Array:
+        usable = pc.fill_null(pc.equal(pc.list_value_length(vectors), size), False)
+        own = vectors.filter(usable).flatten().cast(pa.float64()).to_numpy(zero_copy_only=False).reshape(-1, size) if size else np.empty((0, 0))
+        ranked = []
+        for block in np.array_split(own, 1 + len(own) * len(known) // SIMILARITIES):
+            similar, at = unit(block) @ directions.T, np.arange(len(block))
+            best = []
+            for _ in range(min(k, len(known))):
+                first = similar.argmax(axis=1)  # the first of equal ones, in name order
+                best.append(list(zip(names[first], similar[at, first].tolist())))
+                similar[at, first] = -np.inf
+            ranked += [[{"genre": g, "similarity": s} for g, s in row] for row in zip(*best)]
+        rest = iter(ranked)
+        return pa.array([next(rest, []) if ok else None for ok in usable.to_pylist()], pa.list_(pa.struct([("genre", pa.string()), ("similarity", pa.float64())])))
+
+    return rank(embedding)
 
 
 def similarity_weights(top: Column) -> Column:
