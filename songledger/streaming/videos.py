@@ -136,7 +136,7 @@ def landed_files(spark: SparkSession, source: str, files_per_trigger: int = 1) -
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession):
+def state_on_disk(spark: SparkSession):
     """Keyed state of several parts needs the RocksDB store."""
     before = spark.conf.get(STATE_STORE_KEY, None)
     spark.conf.set(STATE_STORE_KEY, STATE_STORE)
@@ -156,7 +156,7 @@ def run_video_ingest(spark: SparkSession, source: str, root: str, files_per_trig
     ensure_table(spark, f"{target}/batch_id=-1", spark.createDataFrame([], CHANGE_SCHEMA).schema, on_drift="fail")
     for _ in range(restarts + 1):
         responses = landed_files(spark, source, files_per_trigger)
-        with _state_on_disk(spark):
+        with state_on_disk(spark):
             for query in (
                 P.failed_video_responses(responses).writeStream.format("parquet").option("path", f"{root}/errors")
                     .option("checkpointLocation", f"{root}/errors_checkpoint"),
