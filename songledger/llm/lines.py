@@ -6,7 +6,8 @@ of one pass over sorted rows.  What comes back is a run-length coded keep
 map per document; text is never moved to find it.
 
 A key that a large part of the corpus holds is first ranked in shards of
-documents.  Only the leading documents of each shard meet in one task.
+documents, as many as there are shuffle partitions.  Only the leading documents
+of each shard meet in one task.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-SHARDS = 64
+LEAST_SHARDS = 64
 
 
 def _lines(text):
@@ -34,18 +35,20 @@ def line_keep_maps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     (start, length) runs of line positions.  A null text is one empty line.
     Rows with the same id count as one document; a null id is smallest.
     """
+    shards = max(LEAST_SHARDS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     key = F.translate(F.btrim(F.col("line"), F.lit(WHITE_SPACE)), UPPER, UPPER.lower())
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .select("id", F.xxhash64("text").alias("text_hash"), F.posexplode(_lines(F.col("text"))).alias("position", "line"))
             .where(F.length("line") >= min_chars)
             .select("id", "text_hash", "position", key.alias("key"))
             .where(F.length("key") >= min_chars)
-            .select("id", "text_hash", "position", F.xxhash64("key").alias("hash"))
+            # 128 bits: among trillions of lines, some would share 64.
+            .select("id", "text_hash", "position", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("hash2"))
             .withColumn("range", F.shiftrightunsigned("hash", 48))
-            .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(SHARDS))))
+            .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))))
     newest = F.col("id").desc_nulls_last()
-    by_shard = Window.partitionBy("range", "shard", "hash").orderBy(newest)
-    by_key = Window.partitionBy("range", "hash")
+    by_shard = Window.partitionBy("range", "shard", "hash", "hash2").orderBy(newest)
+    by_key = Window.partitionBy("range", "hash", "hash2")
     ranked = rows.repartition("range", "shard").withColumn("place", F.dense_rank().over(by_shard))
     # A document behind min_docs others of its own shard can't be the last holder.
     behind = ranked.where(F.col("place") > min_docs)

@@ -3,8 +3,9 @@
 A piece of n tokens costs ``linear * n + quadratic * n * n``: the second part
 is attention inside the document.  Pieces are taken in descending order, and
 each goes to the cheapest sequence that has room.  A piece that doesn't fit
-there is cut; its rest is taken in turn.  So sequences are full and neither
-a task nor a batch waits for one sequence of costly documents.
+there is cut; its rest is taken in turn.  No piece fills a sequence alone: long
+documents are cut so that each sequence also has room for cheaper ones.  So
+sequences are full, and no batch waits for one sequence of costly documents.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from songledger.llm.tokens import ByteTokenizer
 POOL_TOKENS = 1 << 22
 
 
-def assign(lengths: list[int], room: list[int], linear: float = 1.0, quadratic: float = 1 / 2048):
-    """Deal pieces of the given lengths to sequences with the given room.
+def assign(lengths: list[int], room: list[int], longest: int, linear: float = 1.0, quadratic: float = 1 / 2048):
+    """Deal pieces of the given lengths, cut to ``longest`` tokens at most, to
+    sequences with the given room.
 
     Returns (piece, start, length, sequence, offset) parts and the
     (piece, start, length) rests for which no room was left.
@@ -36,7 +38,7 @@ def assign(lengths: list[int], room: list[int], linear: float = 1.0, quadratic:
     while waiting and open_:
         n, piece, start = heapq.heappop(waiting)
         cost, s, used = heapq.heappop(open_)
-        take = min(-n, room[s] - used)
+        take = min(-n, room[s] - used, longest)
         placed.append((piece, start, take, s, used))
         if take < -n:
             heapq.heappush(waiting, (n + take, piece, start + take))
@@ -45,7 +47,7 @@ def assign(lengths: list[int], room: list[int], linear: float = 1.0, quadratic:
     return placed, [(piece, start, -n) for n, piece, start in waiting]
 
 
-def _batches(batches, tokenizer: str, end_id: int, length: int, schema: pa.Schema):
+def _batches(batches, tokenizer: str, end_id: int, length: int, longest: int, schema: pa.Schema):
     encoder = ByteTokenizer(tokenizer)
     sequence = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 33
     pool, gathered = [], 0  # (id, tokens, tokens before, tokens of the document)
@@ -56,7 +58,7 @@ def _batches(batches, tokenizer: str, end_id: int, length: int, schema: pa.Schem
         if last:
             # Sequences as long as a power of two need no padding.
             room += [1 << k for k in range(length.bit_length(), -1, -1) if (gathered % length) >> k & 1]
-        placed, rest = assign([len(p[1]) for p in pool], room)
+        placed, rest = assign([len(p[1]) for p in pool], room, longest)
         for at in range(0, len(placed), 1000):
             rows = [(pool[i][0], pool[i][2] + start, n, pool[i][1][start: start + n].tobytes(), pool[i][3], sequence + s, offset)
                     for i, start, n, s, offset in placed[at: at + 1000]]
@@ -78,8 +80,10 @@ def _batches(batches, tokenizer: str, end_id: int, length: int, schema: pa.Schem
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Pack all documents into sequences of at most ``length`` tokens.
+         longest: int | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Pack all documents into sequences of at most ``length`` tokens, in
+    pieces of at most ``longest`` (by default three quarters of that; the
+    shorter, the more alike the costs and the more documents are cut).
 
     A document's tokens are those of its text (null: none) and ``end_id``.
     One row per piece: the document's id; ``start``, its tokens before the
@@ -90,6 +94,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048,
     tokens go to sequences whose lengths are powers of two.  Rows that
     repeat an id are documents of their own; a null id stays null.
     """
+    longest = longest or max(1, length * 3 // 4)
     kind = docs.schema[id_col].dataType
     schema = T.StructType([
         T.StructField(id_col, kind), T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
@@ -99,6 +104,6 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048,
     def run(batches):
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        yield from _batches(batches, tokenizer, end_id, length, to_arrow_schema(schema))
+        yield from _batches(batches, tokenizer, end_id, length, longest, to_arrow_schema(schema))
 
     return docs.select(id_col, text_col).mapInArrow(run, schema)
