@@ -23,7 +23,7 @@ def _sums(lines: DataFrame) -> DataFrame:
     return lines.groupBy("song_code", "period").agg(*[F.sum(c).alias(c) for c in ("lines", "units", "amount")])
 
 
-def run_income_totals(spark: SparkSession, source: str, root: str, null_codes: list[str], files_per_trigger: int = 1) -> DataFrame:
+def run_income_totals(spark: SparkSession, source: str, root: str, null_codes: list[str], files_per_trigger: int | None = None) -> DataFrame:
     """Consume the income lines that are new under ``source`` and return the
     totals table under ``root``.  Codes in ``null_codes`` count as null."""
     lines = landed_files(spark, source, files_per_trigger)
