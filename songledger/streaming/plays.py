@@ -26,17 +26,18 @@ class _Tracks(StatefulProcessor):
     """Rows (track_id, snapshot, playcount) to new and corrected gains."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counts = handle.getMapState("counts", "snapshot long", "playcount long")
+        # One value, since every entry of a map would be a request of its own.
+        self.history = handle.getValueState("history", "snapshots array<long>, playcounts array<long>")
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        counts = {snapshot: plays for (snapshot,), (plays,) in self.counts.iterator()}
+        counts = dict(zip(*(self.history.get() or ((), ()))))
         changed = set()
         for r in rows:
             if r.playcount > counts.get(r.snapshot, 0):
                 counts[r.snapshot] = r.playcount
                 changed.add(r.snapshot)
-        for snapshot in changed:
-            self.counts.updateValue((snapshot,), (counts[snapshot],))
+        if changed:
+            self.history.update((list(counts), list(counts.values())))
         previous = None
         for snapshot in sorted(counts):
             if snapshot in changed or previous in changed:
@@ -53,7 +54,7 @@ def gains_table(spark: SparkSession, target: str) -> DataFrame:
                          F.timestamp_micros("g.previous").alias("previous"), "g.gained")
 
 
-def run_play_gains(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1) -> DataFrame:
+def run_play_gains(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Consume the play counts that are new under ``source`` and return the
     table of gains under ``root``.
 

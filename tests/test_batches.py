@@ -1,7 +1,9 @@
 """Streams take many small files in one micro-batch."""
 
 import os
+from datetime import datetime
 
+from songledger.streaming.plays import run_play_gains
 from songledger.streaming.totals import run_income_totals
 
 
@@ -21,3 +23,11 @@ def test_income_of_small_files_is_summed_in_one_batch(spark, tmp_path):
     total = run_income_totals(spark, source, str(tmp_path / "out"), ["NULL"])
     assert [tuple(r) for r in total.select("lines", "units", "amount").collect()] == [(2, 3, 3.0)]
     assert len(_batches(tmp_path / "out/parts")) == 1
+
+
+def test_plays_of_small_files_are_compared_in_one_batch(spark, tmp_path):
+    rows = [("t1", datetime(2024, 1, day), 10 * day) for day in (1, 2, 3)]
+    source = _in_files(spark, rows, "track_id string, snapshot timestamp, playcount long", str(tmp_path / "in"))
+    gains = run_play_gains(spark, source, str(tmp_path / "out")).orderBy("snapshot")
+    assert [r.gained for r in gains.collect()] == [None, 10, 10]
+    assert len(_batches(tmp_path / "out/gains")) == 1
