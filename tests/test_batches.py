@@ -5,6 +5,7 @@ from datetime import datetime
 
 from songledger.streaming.plays import run_play_gains
 from songledger.streaming.totals import run_income_totals
+from songledger.streaming.videos import run_video_ingest
 
 
 def _in_files(spark, rows, schema, folder, files=3) -> str:
@@ -31,3 +32,12 @@ def test_plays_of_small_files_are_compared_in_one_batch(spark, tmp_path):
     gains = run_play_gains(spark, source, str(tmp_path / "out")).orderBy("snapshot")
     assert [r.gained for r in gains.collect()] == [None, 10, 10]
     assert len(_batches(tmp_path / "out/gains")) == 1
+
+
+def test_responses_of_small_files_are_ingested_in_one_batch(spark, tmp_path):
+    # Made-up responses of failed requests.
+    rows = [(i, "videos", f"v{i}", 1, 500, datetime(2024, 1, 1), "") for i in range(3)]
+    schema = "response_id long, endpoint string, request_key string, page int, status int, fetched_at timestamp, body string"
+    source = _in_files(spark, rows, schema, str(tmp_path / "in"))
+    assert run_video_ingest(spark, source, str(tmp_path / "out")).count() == 0
+    assert len(_batches(tmp_path / "out/videos")) == 1
