@@ -29,3 +29,9 @@ def test_late_counts_correct_gains(spark, tmp_path):
     assert arrive(("a", 25, day(5)), ("a", 9, day(1)), ("a", 35, day(12))) == [
         ("a", day(1), 10, None, None), ("a", day(5), 25, day(1), 15), ("a", day(9), 40, day(5), 15), ("a", day(12), 35, day(9), -5)]
     assert len(arrive()) == 4
+
+
+def test_held_songs_are_matched_by_number(spark, sf0001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(royalties.linkage, "link", lambda inputs, *more, link=royalties.linkage.link: seen.append(dict(inputs.dtypes)["id"]) or link(inputs, *more))
+    assert royalties.suspense_worklist(spark, sf0001).count() and seen == ["bigint"]
