@@ -2,19 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songledger.session import checkpoint_dir
-
-
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read again."""
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/components-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from songledger.operators.tables import stored as _stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
