@@ -1,8 +1,12 @@
 """Matching in cells: the same results however the work is dealt, and little data moved."""
 
+import random
+import time
+
 import pytest
 
 from songledger.operators import linkage
+from songledger.operators.tables import stored
 
 INPUT = "id long, title_c string, composer_c string, publisher_c string, artist_c string"
 WORK = "catalog_row long, work_code string, title_c string, composer_c string, publisher_c string, artist_c string"
@@ -44,3 +48,27 @@ def test_candidates_do_not_carry_texts(spark):
     scored = linkage.score_candidates(candidates, inputs, catalog, {"composer", "artist"})
     assert len(scored.collect()) == 6000
     assert 0 < _bytes_shuffled(scored._jdf.queryExecution().executedPlan()) < 1_000_000
+
+
+def test_the_catalog_is_not_copied_for_each_cell(spark):
+    letters = random.Random(1)
+    titles = ["".join(letters.choices("abcdefghijklmnopqrstuvwxyz ", k=200)) for _ in range(2000)]
+    inputs = spark.createDataFrame([(i, t[:150], "", "", "") for i, t in enumerate(titles[:400])], INPUT)
+    catalog = spark.createDataFrame([(i, f"c{i}", t, "", "", "") for i, t in enumerate(titles)], WORK)
+    ranked = linkage.ranked_titles(inputs, catalog, k=1)
+    assert sorted((r["id"], r["catalog_row"]) for r in ranked.collect()) == [(i, i) for i in range(400)]
+    assert 0 < _bytes_shuffled(ranked._jdf.queryExecution().executedPlan()) < 1.5 * sum(map(len, titles))
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    rows = stored(spark.range(1000).selectExpr("id % 7 AS id").groupBy("id").count())
+    assert len(rows.collect()) == 7
+    until = time.monotonic() + 20
+    while not shuffled() <= before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert shuffled() <= before
